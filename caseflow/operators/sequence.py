@@ -33,7 +33,7 @@ def case_context(
     *,
     key: Sequence[str] = CASE_KEY,
     time: str = "event_time",
-    seq: str = "seq",
+    seq: str | Sequence[str] = "seq",
     carry: Sequence[str] = ("activity",),
     depth: int = 1,
     bounds: bool = True,
@@ -45,14 +45,18 @@ def case_context(
     ``prev1 .. prev{depth}`` with fields ``t`` (time), ``s`` (seq) and the
     ``carry`` columns of that earlier event, null where the case has no such
     event.  With ``bounds`` also adds ``case_start``, ``case_end`` and
-    ``case_events``.  Key columns must not be null.
+    ``case_events``.  ``seq`` may name several tie-breaking columns.  Key
+    columns must not be null.
     """
     key = list(key)
+    seqs = [seq] if isinstance(seq, str) else list(seq)
     part = key + ["_b"]
     bucket = F.floor(epoch_micros(time) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    item = F.struct(F.col(time).alias("t"), F.col(seq).alias("s"), *[F.col(c).alias(c) for c in carry])
+    item = F.struct(
+        F.col(time).alias("t"), F.struct(*[F.col(c) for c in seqs]).alias("s"), *[F.col(c).alias(c) for c in carry]
+    )
 
-    w = Window.partitionBy(*part).orderBy(F.col(time), F.col(seq))
+    w = Window.partitionBy(*part).orderBy(F.col(time), *[F.col(c) for c in seqs])
     w_all = Window.partitionBy(*part)
     ev = (
         events.withColumn("_b", bucket)
@@ -93,7 +97,7 @@ def with_wait_and_cycle(
     events: DataFrame,
     *,
     time: str = "event_time",
-    seq: str = "seq",
+    seq: str | Sequence[str] = "seq",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add ``wait_time_mins`` (since the case's previous event, null on the first)
