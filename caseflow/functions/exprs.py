@@ -93,8 +93,8 @@ def utc_month(ts: str | Column) -> Column:
 
 
 def strip_blanks(c: str | Column) -> Column:
-    """Remove leading and trailing spaces and tabs (``trim`` keeps tabs)."""
-    return F.regexp_replace(col(c), r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing spaces and tabs (plain ``trim`` removes spaces only)."""
+    return F.trim(col(c), F.lit(" \t"))
 
 
 def arrow_join(arr: str | Column) -> Column:
