@@ -20,6 +20,14 @@ CASE_TABLE_COLUMNS = [
 ]
 
 
+def with_attributes(events: DataFrame, names=("priority", "category")) -> DataFrame:
+    """``events`` with any missing case attribute column added as nulls."""
+    for name in names:
+        if name not in events.columns:
+            events = events.withColumn(name, F.lit(None).cast("string"))
+    return events
+
+
 def first_known(col: str, time: str = "event_time", seq: str = "seq"):
     """Value of ``col`` on the earliest event (by time, seq) where it is not null."""
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(F.col(time), F.col(seq))))
@@ -32,6 +40,7 @@ def first_value(col: str, time: str = "event_time", seq: str = "seq"):
 
 def build_case_table(events: DataFrame, time: str = "event_time", seq: str = "seq") -> DataFrame:
     """One row per case: first and last time, event count, cycle minutes, first known attributes."""
+    events = with_attributes(events)
     agg = events.groupBy(*CASE_KEY).agg(
         F.min(time).alias("start_time"),
         F.max(time).alias("end_time"),
@@ -57,7 +66,7 @@ def case_sequences(
     """
     bucket = F.floor(epoch_micros(time) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     per_bucket = (
-        events.withColumn("_b", bucket)
+        with_attributes(events).withColumn("_b", bucket)
         .groupBy(*CASE_KEY, "_b")
         .agg(
             F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(seq).alias("s"), F.col("activity").alias("a")))).alias("_items"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import approx, bottlenecks, cases, discovery, kpis, variants
 from caseflow.operators.sequence import with_wait_and_cycle
-from caseflow.session import use_utc
-from caseflow.sources.event_log import clean_event_log, validate_event_log
+from caseflow.session import materialize, use_utc
+from caseflow.sources.event_log import PAYLOAD, clean_event_log, validate_event_log
 from caseflow.sources.landing import read_table
 
 TERMINAL = "close"  # terminal activity of the generic log's variant reports
@@ -25,19 +25,26 @@ TIMED_COLUMNS = [
 ]
 
 
-def clean_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+ATTRS = ("priority", "category")
+
+
+def clean_log(spark: SparkSession, landing_dir: str, keep=PAYLOAD) -> DataFrame:
+    """The clean log with the ``keep`` payload columns (reports ask only for what they use)."""
     use_utc(spark)
-    return clean_event_log(read_table(spark, landing_dir, "log_events"))
+    return clean_event_log(read_table(spark, landing_dir, "log_events"), keep)
 
 
 def timed_events(clean: DataFrame) -> DataFrame:
     """Clean events with ``resource`` defaulted to ``unknown`` and waits and cycle times added."""
-    timed = with_wait_and_cycle(clean.withColumn("resource", F.coalesce("resource", F.lit("unknown"))))
-    return timed.withColumnRenamed("event_time", "timestamp").select(*TIMED_COLUMNS)
+    if "resource" in clean.columns:
+        clean = clean.withColumn("resource", F.coalesce("resource", F.lit("unknown")))
+    timed = with_wait_and_cycle(clean)
+    cols = [c for c in TIMED_COLUMNS if c in timed.columns or c == "timestamp"]
+    return timed.withColumnRenamed("event_time", "timestamp").select(*cols)
 
 
-def timed_log(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return timed_events(clean_log(spark, landing_dir))
+def timed_log(spark: SparkSession, landing_dir: str, keep=PAYLOAD) -> DataFrame:
+    return timed_events(clean_log(spark, landing_dir, keep))
 
 
 def run_clean_event_log(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -61,15 +68,15 @@ def run_first_events_by_case(spark: SparkSession, landing_dir: str, limit: int =
 
 
 def run_build_case_table(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return cases.build_case_table(clean_log(spark, landing_dir))
+    return cases.build_case_table(clean_log(spark, landing_dir, ATTRS))
 
 
 def run_case_sequences(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return cases.case_sequences(clean_log(spark, landing_dir))
+    return cases.case_sequences(clean_log(spark, landing_dir, ATTRS))
 
 
 def run_source_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean = clean_log(spark, landing_dir)
+    clean = materialize(clean_log(spark, landing_dir, ()))
     return cases.source_profile(clean, cases.build_case_table(clean))
 
 
@@ -77,39 +84,39 @@ def run_source_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def run_activity_wait_times(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bottlenecks.activity_wait_times(timed_log(spark, landing_dir))
+    return bottlenecks.activity_wait_times(timed_log(spark, landing_dir, ()))
 
 
 def run_bottleneck_activities(spark: SparkSession, landing_dir: str, min_wait: float = 60.0) -> DataFrame:
-    return bottlenecks.bottleneck_activities(timed_log(spark, landing_dir), min_wait)
+    return bottlenecks.bottleneck_activities(timed_log(spark, landing_dir, ()), min_wait)
 
 
 def run_slow_transitions(spark: SparkSession, landing_dir: str, top_n: int = 10) -> DataFrame:
-    return bottlenecks.slow_transitions(clean_log(spark, landing_dir), top_n)
+    return bottlenecks.slow_transitions(clean_log(spark, landing_dir, ()), top_n)
 
 
 def run_rework_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bottlenecks.rework_summary(clean_log(spark, landing_dir))
+    return bottlenecks.rework_summary(clean_log(spark, landing_dir, ()))
 
 
 def run_rework_by_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bottlenecks.rework_by_activity(clean_log(spark, landing_dir))
+    return bottlenecks.rework_by_activity(clean_log(spark, landing_dir, ()))
 
 
 def run_top_rework_cases(spark: SparkSession, landing_dir: str, top_n: int = 20) -> DataFrame:
-    return bottlenecks.top_rework_cases(clean_log(spark, landing_dir), top_n)
+    return bottlenecks.top_rework_cases(clean_log(spark, landing_dir, ()), top_n)
 
 
 def run_wait_by_priority(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bottlenecks.wait_by_priority(timed_log(spark, landing_dir))
+    return bottlenecks.wait_by_priority(timed_log(spark, landing_dir, ("priority",)))
 
 
 def run_wait_priority_matrix(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bottlenecks.wait_priority_matrix(bottlenecks.wait_by_priority(timed_log(spark, landing_dir)))
+    return bottlenecks.wait_priority_matrix(bottlenecks.wait_by_priority(timed_log(spark, landing_dir, ("priority",))))
 
 
 def run_bottleneck_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean = clean_log(spark, landing_dir)
+    clean = materialize(clean_log(spark, landing_dir, ()))
     timed = timed_events(clean)
     return bottlenecks.bottleneck_report(
         bottlenecks.activity_wait_times(timed),
@@ -122,42 +129,42 @@ def run_bottleneck_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def run_directly_follows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.directly_follows(clean_log(spark, landing_dir))
+    return discovery.directly_follows(clean_log(spark, landing_dir, ()))
 
 
 def run_boundary_activities(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.boundary_activities(clean_log(spark, landing_dir))
+    return discovery.boundary_activities(clean_log(spark, landing_dir, ()))
 
 
 def run_activity_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.activity_counts(clean_log(spark, landing_dir))
+    return discovery.activity_counts(clean_log(spark, landing_dir, ()))
 
 
 def run_process_graph_edges(spark: SparkSession, landing_dir: str, min_edge_count: int = 100) -> DataFrame:
-    return discovery.process_graph_edges(discovery.directly_follows(clean_log(spark, landing_dir)), min_edge_count)
+    return discovery.process_graph_edges(discovery.directly_follows(clean_log(spark, landing_dir, ())), min_edge_count)
 
 
 def run_process_graph_nodes(spark: SparkSession, landing_dir: str, min_edge_count: int = 100) -> DataFrame:
-    clean = clean_log(spark, landing_dir)
+    clean = materialize(clean_log(spark, landing_dir, ()))
     edges = discovery.process_graph_edges(discovery.directly_follows(clean), min_edge_count)
     return discovery.process_graph_nodes(edges, discovery.boundary_activities(clean))
 
 
 def run_heuristic_net(spark: SparkSession, landing_dir: str, dependency_threshold: float = 0.5) -> DataFrame:
-    return discovery.heuristic_net(discovery.directly_follows(clean_log(spark, landing_dir)), dependency_threshold)
+    return discovery.heuristic_net(discovery.directly_follows(clean_log(spark, landing_dir, ())), dependency_threshold)
 
 
 def run_heuristic_net_measures(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean = clean_log(spark, landing_dir)
+    clean = materialize(clean_log(spark, landing_dir, ()))
     return discovery.heuristic_net_measures(discovery.two_step_loops(clean), discovery.directly_follows(clean))
 
 
 def run_variant_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.variant_counts(cases.case_sequences(clean_log(spark, landing_dir)))
+    return discovery.variant_counts(cases.case_sequences(clean_log(spark, landing_dir, ())))
 
 
 def run_discovery_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clean = clean_log(spark, landing_dir)
+    clean = materialize(clean_log(spark, landing_dir, ()))
     return discovery.discovery_summary(
         clean,
         discovery.variant_counts(cases.case_sequences(clean)),
@@ -172,11 +179,11 @@ def run_discovery_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_top_variants(spark: SparkSession, landing_dir: str, top_n: int = 10, min_count: int = 5,
                      terminal: str = TERMINAL) -> DataFrame:
-    return variants.top_variants(cases.case_sequences(clean_log(spark, landing_dir)), top_n, min_count, terminal)
+    return variants.top_variants(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)), top_n, min_count, terminal)
 
 
 def _seqs_and_ideal(spark: SparkSession, landing_dir: str, terminal: str = TERMINAL):
-    seqs = cases.case_sequences(clean_log(spark, landing_dir))
+    seqs = materialize(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)))
     top = variants.top_variants(seqs, 10, 5, terminal)
     return seqs, top, variants.ideal_path(top)
 
@@ -196,7 +203,7 @@ def run_deviation_patterns(spark: SparkSession, landing_dir: str, top_n: int = 5
 
 
 def run_variant_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return variants.variant_breakdown(cases.case_sequences(clean_log(spark, landing_dir)), "priority", 3)
+    return variants.variant_breakdown(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)), "priority", 3)
 
 
 def run_deviating_cases(spark: SparkSession, landing_dir: str, top_n: int = 50) -> DataFrame:
@@ -213,33 +220,33 @@ def run_variant_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def run_daily_event_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.daily_trend(clean_log(spark, landing_dir))
+    return kpis.daily_trend(clean_log(spark, landing_dir, ()))
 
 
 def run_hourly_heatmap(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.hourly_heatmap(clean_log(spark, landing_dir))
+    return kpis.hourly_heatmap(clean_log(spark, landing_dir, ()))
 
 
 def run_heatmap_matrix(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return kpis.heatmap_matrix(kpis.hourly_heatmap(clean_log(spark, landing_dir)))
+    return kpis.heatmap_matrix(kpis.hourly_heatmap(clean_log(spark, landing_dir, ())))
 
 
 def run_page_cases(spark: SparkSession, landing_dir: str, page: int = 1, page_size: int = 100) -> DataFrame:
     from caseflow.operators.reports import page_cases
 
-    return page_cases(cases.build_case_table(clean_log(spark, landing_dir)), page, page_size)
+    return page_cases(cases.build_case_table(clean_log(spark, landing_dir, ATTRS)), page, page_size)
 
 
 # Estimates for very large logs
 
 
 def run_approx_cycle_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return approx.approx_cycle_percentiles(cases.build_case_table(clean_log(spark, landing_dir)))
+    return approx.approx_cycle_percentiles(cases.build_case_table(clean_log(spark, landing_dir, ATTRS)))
 
 
 def run_approx_daily_active_cases(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return approx.approx_daily_active_cases(clean_log(spark, landing_dir))
+    return approx.approx_daily_active_cases(clean_log(spark, landing_dir, ()))
 
 
 def run_approx_activity_wait_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return approx.approx_activity_wait_quantiles(timed_log(spark, landing_dir))
+    return approx.approx_activity_wait_quantiles(timed_log(spark, landing_dir, ()))

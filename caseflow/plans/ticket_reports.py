@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import bottlenecks, cases, kpis, reports, variants
-from caseflow.session import use_utc
+from caseflow.session import materialize, use_utc
 from caseflow.sources.landing import read_table
 from caseflow.sources.tickets import (
     clean_ticket_rows,
@@ -22,10 +22,15 @@ from caseflow.sources.tickets import (
 )
 
 
-def ticket_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Clean ticket rows, one per ticket (latest export)."""
+def ticket_rows(spark: SparkSession, landing_dir: str, shared: bool = False) -> DataFrame:
+    """Clean ticket rows, one per ticket (latest export).
+
+    ``shared`` materializes them once for reports that read them in several
+    branches.
+    """
     use_utc(spark)
-    return clean_ticket_rows(latest_ticket_rows(read_table(spark, landing_dir, "tickets")))
+    rows = clean_ticket_rows(latest_ticket_rows(read_table(spark, landing_dir, "tickets")))
+    return materialize(rows) if shared else rows
 
 
 def ticket_events(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def run_validate_ticket_exports(spark: SparkSession, landing_dir: str) -> DataFr
 
 
 def run_volume_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
-    rows = ticket_rows(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
     return kpis.volume_kpis(tickets_to_events(rows), tickets_to_cases(rows))
 
 
@@ -60,7 +65,7 @@ def run_sla_kpis(spark: SparkSession, landing_dir: str, threshold_hrs: float = 4
 
 
 def run_resolution_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
-    rows = ticket_rows(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
     return kpis.resolution_kpis(tickets_to_events(rows), tickets_to_cases(rows))
 
 
@@ -74,14 +79,14 @@ def run_case_volume_by_category(spark: SparkSession, landing_dir: str) -> DataFr
 
 def run_kpi_report(spark: SparkSession, landing_dir: str, source: str | None = None, priority: str | None = None,
                    category: str | None = None) -> DataFrame:
-    rows = ticket_rows(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
     events = cases.slice_log(tickets_to_events(rows), source, priority, category)
     case_table = cases.slice_log(tickets_to_cases(rows), source, priority, category)
     return kpis.kpi_report(events, case_table)
 
 
 def run_overview_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    rows = ticket_rows(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
     events = tickets_to_events(rows)
     seqs = cases.case_sequences(events, time="timestamp")
     top = variants.top_variants(seqs, 10, 5, kpis.TICKET_TERMINAL)

@@ -50,7 +50,7 @@ class TrainedModels:
 
 def feature_inputs(spark: SparkSession, landing_dir: str):
     """(case features, label encodings, feature matrix, split) of the ticket log."""
-    rows = ticket_rows(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
     feats = fx.case_features(tickets_to_events(rows), tickets_to_cases(rows))
     enc = fx.fit_label_encodings(feats)
     matrix = fx.feature_matrix(feats, enc)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.exprs import strip_blanks
 
 CLEAN_COLUMNS = ["source", "case_id", "activity", "event_time", "seq", "resource", "priority", "category"]
+PAYLOAD = ("resource", "priority", "category")  # values taken from the kept (lowest event_id) row
 KEY_COLUMNS = ["case_id", "activity", "event_time"]
 
 
@@ -48,17 +49,20 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(normalized: DataFrame) -> DataFrame:
+def dedupe_events(normalized: DataFrame, keep=PAYLOAD) -> DataFrame:
     """One row per (source, case_id, activity, event_time): the lowest ``seq`` wins.
 
     Ties on ``seq`` (exact repeats and redeliveries) resolve to the smallest
-    remaining values, so the result never depends on input order.
+    remaining values, so the result never depends on input order.  ``keep``
+    names the payload columns to carry; reports that need none of them shuffle
+    only the key and ``seq``.
     """
     key = ["source", "case_id", "activity", "event_time"]
-    kept = F.min(F.struct("seq", "resource", "priority", "category")).alias("k")
-    return normalized.groupBy(*key).agg(kept).select(
-        *key, "k.seq", "k.resource", "k.priority", "k.category"
-    ).select(*CLEAN_COLUMNS)
+    keep = [c for c in PAYLOAD if c in keep]
+    if not keep:
+        return normalized.groupBy(*key).agg(F.min("seq").alias("seq"))
+    kept = F.min(F.struct("seq", *keep)).alias("k")
+    return normalized.groupBy(*key).agg(kept).select(*key, "k.seq", *[f"k.{c}" for c in keep])
 
 
 def check_row(name: str, severity: str, observed, passed):
@@ -71,9 +75,13 @@ def check_row(name: str, severity: str, observed, passed):
     )
 
 
-def clean_event_log(raw: DataFrame) -> DataFrame:
-    """The clean event log read by discovery, variant and bottleneck reports."""
-    return dedupe_events(normalize_events(raw))
+def clean_event_log(raw: DataFrame, keep=PAYLOAD) -> DataFrame:
+    """The clean event log read by discovery, variant and bottleneck reports.
+
+    Columns ``source, case_id, activity, event_time, seq`` and the ``keep``
+    payload columns (all three by default).
+    """
+    return dedupe_events(normalize_events(raw), keep)
 
 
 def validate_event_log(raw: DataFrame, min_rows: int = 10) -> DataFrame:
