@@ -9,10 +9,11 @@ a whole partition key into one task.
 This operator salts the case by time: events are split into fixed-width time
 buckets per case, and the window runs over ``(case, bucket)``.  What a bucket
 needs from earlier buckets -- the last ``depth`` events before it -- and the
-case bounds come from a small per-bucket table (one row per non-empty bucket,
-so never more rows than events) whose own window per case holds only bucket
-rows.  That table is joined back on ``(case, bucket)``, which is already how
-the events are partitioned, so the event rows are shuffled exactly once.
+case bounds come from a small per-bucket table: a keyed aggregate of the input
+(one row per non-empty bucket, combined map-side), whose own window per case
+holds only bucket rows.  That table is joined back on ``(case, bucket)``,
+which is already how the windowed events are partitioned, so the event rows
+are shuffled exactly once.
 """
 
 from __future__ import annotations
@@ -52,27 +53,27 @@ def case_context(
     seqs = [seq] if isinstance(seq, str) else list(seq)
     part = key + ["_b"]
     bucket = F.floor(epoch_micros(time) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    order = [F.col(time), *[F.col(c) for c in seqs]]
     item = F.struct(
         F.col(time).alias("t"), F.struct(*[F.col(c) for c in seqs]).alias("s"), *[F.col(c).alias(c) for c in carry]
     )
-
-    w = Window.partitionBy(*part).orderBy(F.col(time), *[F.col(c) for c in seqs])
-    w_all = Window.partitionBy(*part)
-    ev = (
-        events.withColumn("_b", bucket)
-        .withColumn("_item", item)
-        .withColumn("_r", F.row_number().over(w))
-        .withColumn("_n", F.count(F.lit(1)).over(w_all))
-    )
-    for j in range(1, depth + 1):
-        ev = ev.withColumn(f"_l{j}", F.lag("_item", j).over(w))
-
-    tail = F.when(F.col("_r") > F.col("_n") - F.lit(depth), F.col("_item"))
-    buckets = ev.groupBy(*part).agg(
+    staged = events.withColumn("_b", bucket).withColumn("_item", item)
+    # Stating the join keys' non-null constraint up front keeps both branches
+    # below identical, so Spark reuses one shuffle of the input for both.
+    for c in part:
+        staged = staged.where(F.col(c).isNotNull())
+
+    # Per-bucket summary straight from the input: a keyed aggregate, combined
+    # map-side, so a hot case ships one partial row per bucket and task.
+    if depth == 1:
+        tail = F.array(F.max_by("_item", F.struct(*order)))
+    else:
+        tail = F.reverse(F.slice(F.reverse(F.array_sort(F.collect_list("_item"))), 1, depth))
+    buckets = staged.groupBy(*part).agg(
         F.min(time).alias("_bmin"),
         F.max(time).alias("_bmax"),
         F.count(F.lit(1)).alias("_bn"),
-        F.array_sort(F.collect_list(tail)).alias("_tail"),
+        tail.alias("_tail"),
     )
     wc = Window.partitionBy(*key).orderBy("_b")
     wc_all = Window.partitionBy(*key)
@@ -85,11 +86,16 @@ def case_context(
         ]
     ctx = buckets.select(*part, *ctx_cols).repartition(*part)
 
+    w = Window.partitionBy(*part).orderBy(*order)
+    ev = staged.withColumn("_r", F.row_number().over(w))
+    for j in range(1, depth + 1):
+        ev = ev.withColumn(f"_l{j}", F.lag("_item", j).over(w))
+
     out = ev.join(ctx, part, "inner")
     for j in range(1, depth + 1):
         from_before = F.try_element_at(F.col("_before"), -(F.lit(j) - F.col("_r") + F.lit(1)))
         out = out.withColumn(f"prev{j}", F.coalesce(F.col(f"_l{j}"), from_before))
-    drop = ["_b", "_item", "_r", "_n", "_before"] + [f"_l{j}" for j in range(1, depth + 1)]
+    drop = ["_b", "_item", "_r", "_before"] + [f"_l{j}" for j in range(1, depth + 1)]
     return out.drop(*drop)
 
 
