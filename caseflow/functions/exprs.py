@@ -51,8 +51,21 @@ def mean_of_hundredths(k: str | Column, divisor: float = 1.0) -> Column:
 
 
 def percentile_of_hundredths(k: str | Column, p: float, divisor: float = 1.0) -> Column:
-    """Exact linearly interpolated percentile of hundredths, rounded to 2 decimals."""
-    v = F.percentile(col(k), F.lit(p)) / F.lit(float(divisor))
+    """Exact linearly interpolated percentile of hundredths, rounded to 2 decimals.
+
+    An aggregate for small groups; :mod:`caseflow.functions.quantiles` gives the
+    same values without gathering a group's values in one task.
+    """
+    return round_hundredths_percentile(F.percentile(col(k), F.lit(p)), divisor)
+
+
+def round_hundredths_percentile(v: str | Column, divisor: float = 1.0) -> Column:
+    """A percentile of hundredths, divided and rounded to 2 decimals.
+
+    Rounding to 1/1000 first absorbs the last-bit differences of the
+    interpolation, so equal inputs always round the same way.
+    """
+    v = col(v) / F.lit(float(divisor))
     return F.rint(F.rint(v * F.lit(1000.0)) / F.lit(1000.0)) / F.lit(100.0)
 
 
