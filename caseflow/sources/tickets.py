@@ -99,8 +99,10 @@ def latest_ticket_rows(raw: DataFrame) -> DataFrame:
 
     A keyed ``max`` over a struct led by the export date: map-side combined,
     deterministic for equal dates, and safe for tickets repeated many times.
+    The free-text description is not carried (no report reads it), which keeps
+    multi-kilobyte texts out of the scan and the shuffle.
     """
-    others = [c for c in raw.columns if c not in ("ticket_id",)]
+    others = [c for c in raw.columns if c not in ("ticket_id", "description")]
     latest = F.max(F.struct(export_date().alias("_d"), *[F.col(c) for c in others])).alias("_row")
     return raw.groupBy("ticket_id").agg(latest).select("ticket_id", *[F.col(f"_row.{c}") for c in others])
 
