@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import os
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -28,7 +29,7 @@ from caseflow.operators import features as fx
 from caseflow.functions.exprs import rnd
 from caseflow.operators import models as mx
 from caseflow.plans.ticket_reports import ticket_rows
-from caseflow.session import checkpoint_dir, use_utc
+from caseflow.session import shared_dir, use_utc
 from caseflow.sources.landing import read_table
 from caseflow.sources.tickets import tickets_to_cases, tickets_to_events
 
@@ -62,9 +63,25 @@ def split_matrix(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return matrix.join(fx.train_test_split(matrix, test_share, seed), fx.CASE_KEY)
 
 
+def _fingerprint(spark: SparkSession, landing_dir: str) -> list:
+    """The ticket files the models are trained from, with size and time where they are local."""
+    files = sorted(read_table(spark, landing_dir, "tickets").inputFiles())
+    out = []
+    for f in files:
+        local = f[len("file:"):] if f.startswith("file:") else f
+        try:
+            st = os.stat(local)
+            out.append([f, st.st_size, st.st_mtime_ns])
+        except OSError:
+            out.append([f])
+    return out
+
+
 def _model_root(spark: SparkSession, landing_dir: str, n_trees: int, test_share: float, seed: int) -> str:
-    key = hashlib.md5(json.dumps([landing_dir, n_trees, test_share, seed]).encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/caseflow/models/{key}"
+    """Model folder named by the training data and settings, below the shared folder."""
+    ident = json.dumps([_fingerprint(spark, landing_dir), n_trees, test_share, seed])
+    key = hashlib.md5(ident.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/caseflow/models/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

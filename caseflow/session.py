@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Working folder of a local-mode session that has no checkpoint folder configured.
+LOCAL_WORK_DIR = os.path.join(tempfile.gettempdir(), "caseflow-work")
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -37,9 +40,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by all executors; "
             "caseflow writes its tables and checkpoints there"
         )
-    found = tempfile.mkdtemp(prefix="caseflow-ckpt-")
-    sc.setCheckpointDir(found)
-    return sc.getCheckpointDir().rstrip("/") if hasattr(sc, "getCheckpointDir") else found
+    os.makedirs(LOCAL_WORK_DIR, exist_ok=True)
+    sc.setCheckpointDir(LOCAL_WORK_DIR)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder itself (Spark checkpoints into a per-application subfolder of it).
+
+    Artefacts meant to outlive one application, such as trained models, go here.
+    """
+    return checkpoint_dir(spark).rsplit("/", 1)[0]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
