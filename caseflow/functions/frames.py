@@ -22,9 +22,15 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+    """Attach the columns of an at-most-one-row result to every row of ``df``.
 
-    ``totals`` has exactly one row (a global aggregate), so broadcasting it is
-    bounded; the join is keyed on a constant.
+    The row (a global aggregate, or a top-1 pick) is fetched once and added
+    as literals, so the plan needs no join.  Without a row the result is
+    empty, as an inner join with an empty side would be.
     """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    row = totals.first()
+    if row is None:
+        return df.where(F.lit(False)).select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in totals.schema.fields]
+        )
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in totals.schema.fields])
