@@ -1,7 +1,7 @@
 WITH flat AS (
   SELECT 'xes' AS source, case_id,
          lower(regexp_replace(list_filter(ev.strings, lambda a: a.key = 'concept:name')[1].value, '^[ \t]+|[ \t]+$', '', 'g')) AS activity,
-         TRY_CAST(list_filter(ev.dates, lambda a: a.key = 'time:timestamp')[1].value AS TIMESTAMPTZ) AS "timestamp",
+         TRY_CAST(list_filter(ev.dates, lambda a: a.key = 'time:timestamp')[1].value AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS "timestamp",
          coalesce(list_filter(ev.strings, lambda a: a.key = 'org:resource')[1].value, 'unknown') AS resource,
          list_filter(ev.strings, lambda a: a.key = 'lifecycle:transition')[1].value AS lifecycle,
          trace_no, CAST(pos - 1 AS INTEGER) AS event_pos
