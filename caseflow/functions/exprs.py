@@ -50,15 +50,6 @@ def mean_of_hundredths(k: str | Column, divisor: float = 1.0) -> Column:
     return F.rint(F.sum(k) / F.count(k) / F.lit(float(divisor))) / F.lit(100.0)
 
 
-def percentile_of_hundredths(k: str | Column, p: float, divisor: float = 1.0) -> Column:
-    """Exact linearly interpolated percentile of hundredths, rounded to 2 decimals.
-
-    An aggregate for small groups; :mod:`caseflow.functions.quantiles` gives the
-    same values without gathering a group's values in one task.
-    """
-    return round_hundredths_percentile(F.percentile(col(k), F.lit(p)), divisor)
-
-
 def round_hundredths_percentile(v: str | Column, divisor: float = 1.0) -> Column:
     """A percentile of hundredths, divided and rounded to 2 decimals.
 

@@ -33,11 +33,6 @@ def first_known(col: str, time: str = "event_time", seq: str = "seq"):
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(F.col(time), F.col(seq))))
 
 
-def first_value(col: str, time: str = "event_time", seq: str = "seq"):
-    """Value of ``col`` on the earliest event (by time, seq), even when null."""
-    return F.min_by(F.col(col), F.struct(F.col(time), F.col(seq)))
-
-
 def build_case_table(events: DataFrame, time: str = "event_time", seq: str = "seq") -> DataFrame:
     """One row per case: first and last time, event count, cycle minutes, first known attributes."""
     events = with_attributes(events)

@@ -42,21 +42,11 @@ REQUIRED_COLUMNS = [
     "resolution_time_hrs", "escalated",
 ]
 
-CLEAN_TICKET_COLUMNS = [
-    "case_id", "export_file", "created_at", "resolved_at", "category", "subcategory", "priority",
-    "current_status", "resource", "escalated", "resolution_time_hrs",
-]
-
 TICKET_EVENT_COLUMNS = [
     "source", "case_id", "activity", "timestamp", "seq", "resource", "category", "subcategory", "priority",
     "current_status", "escalated", "resolution_time_hrs", "wait_time_mins", "cycle_time_mins",
 ]
 
-INCOMING_CASE_COLUMNS = [
-    "case_id", "source", "category", "priority", "escalated", "start_time", "end_time", "cycle_time_mins",
-    "event_count", "resolution_time_hrs",
-]
-
 
 def parse_ticket_date(c: str | Column) -> Column:
     """Lenient day-first parse as UTC (session zone UTC); anything else is null.
@@ -138,20 +128,6 @@ def validate_ticket_exports(raw: DataFrame, min_rows: int = 10, max_bad_date_pct
     return per_file.select("export_file", F.inline(checks))
 
 
-def batch_problems(latest: DataFrame, max_bad_date_pct: float = 5.0) -> DataFrame:
-    """One row describing why a ticket batch must not be loaded (null ids, bad dates)."""
-    return latest.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("ticket_id").isNull()).alias("null_ids"),
-        F.count_if(parse_ticket_date("date_created").isNull()).alias("bad_dates"),
-    ).select(
-        "rows",
-        "null_ids",
-        "bad_dates",
-        ((F.col("null_ids") > 0) | (pct("bad_dates", "rows") > F.lit(float(max_bad_date_pct)))).alias("blocked"),
-    )
-
-
 def _event(activity: Column, ts: Column, seq: int) -> Column:
     return F.struct(activity.alias("activity"), ts.alias("timestamp"), F.lit(seq).alias("seq"))
 
