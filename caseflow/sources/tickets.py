@@ -84,17 +84,20 @@ def export_date(c: str | Column = "export_file") -> Column:
     return F.try_to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
-def latest_ticket_rows(raw: DataFrame) -> DataFrame:
+def latest_ticket_rows(raw: DataFrame, per_file: bool = False) -> DataFrame:
     """Each ticket's row from its latest export (by the date in the file name).
 
     A keyed ``max`` over a struct led by the export date: map-side combined,
     deterministic for equal dates, and safe for tickets repeated many times.
     The free-text description is not carried (no report reads it), which keeps
-    multi-kilobyte texts out of the scan and the shuffle.
+    multi-kilobyte texts out of the scan and the shuffle.  With ``per_file``
+    the rows are kept per (export file, ticket): only copies within one
+    export collapse.
     """
     others = [c for c in raw.columns if c not in ("ticket_id", "description")]
     latest = F.max(F.struct(export_date().alias("_d"), *[F.col(c) for c in others])).alias("_row")
-    return raw.groupBy("ticket_id").agg(latest).select("ticket_id", *[F.col(f"_row.{c}") for c in others])
+    keys = ["ticket_id", "export_file"] if per_file else ["ticket_id"]
+    return raw.groupBy(*keys).agg(latest).select("ticket_id", *[F.col(f"_row.{c}") for c in others])
 
 
 def validate_ticket_exports(raw: DataFrame, min_rows: int = 10, max_bad_date_pct: float = 5.0) -> DataFrame:
