@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.context_mixing import score_texts
+from caseflow.llm.decontamination import find_leaks
 from caseflow.llm.fingerprints import bound, likeness, signature, signature_text, with_next
 from caseflow.llm.hilbert_shards import curve_shards
+from caseflow.llm.jaccard_join import similar_groups
 from caseflow.llm.licenses import scan_licenses
 from caseflow.llm.packing import pack, token_pieces
+from caseflow.llm.repeated_text import remove_repeats
 from caseflow.llm.severity import fit_severity, score_severity
 from caseflow.llm.text_arrays import stored
 from caseflow.llm.token_counts import count_tokens, unigram_vocabulary
@@ -103,3 +107,28 @@ def token_count_report(spark: SparkSession, landing: str) -> DataFrame:
     vocabulary = unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return count_tokens(documents(spark, landing), vocabulary).select(
         "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "n_tokens")
+
+
+def repeated_text_report(spark: SparkSession, landing: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occurred before."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(documents(spark, landing)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similar_groups(documents(spark, landing), size=3, percent=90)
+
+
+def benchmark_leak_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Benchmark items found in documents, word for word or reworded."""
+    return find_leaks(documents(spark, landing), spark.read.parquet(f"{landing}/benchmark.parquet"))
+
+
+def language_model_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Log probability of every document, and its size in bits per byte."""
+    scored = score_texts(documents(spark, landing))
+    bits = F.when(F.col("n_bytes") > 0, -F.col("score") * 3.321928094887362 / F.col("n_bytes"))
+    return scored.withColumn("bits_per_byte", bits).drop("n_bytes")

@@ -25,6 +25,8 @@ LOWER[65:91] += 32
 # Bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Bytes outside ASCII letters, digits and non-ASCII characters, for words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -116,10 +118,10 @@ class Words:
     per_text: np.ndarray
 
 
-def blank_words(part: Slice) -> Words:
-    """The maximal runs of non-blank bytes of each text."""
+def blank_words(part: Slice, blanks: np.ndarray = BLANKS) -> Words:
+    """The maximal runs of bytes outside ``blanks`` of each text."""
     n = len(part.data)
-    solid = ~BLANKS[part.data]
+    solid = ~blanks[part.data]
     first = np.zeros(n + 1, dtype=bool)
     first[part.offsets] = True
     before = np.empty(n, dtype=bool)
@@ -139,11 +141,11 @@ def lower(part: Slice) -> Slice:
     return Slice(part.first, LOWER[part.data], part.offsets)
 
 
-def list_array(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """An Arrow list column from flat values and the length of each list."""
     offsets = np.zeros(len(counts) + 1, dtype=np.int32)
     np.cumsum(counts, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
