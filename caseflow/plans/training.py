@@ -6,9 +6,10 @@ models with their encoders, training median, SLA threshold and test MAE below
 a model folder, appending one row to the training history.  Scoring loads the
 saved artefacts, so it repeats exactly.
 
-Trained models are kept per landing folder and settings below the shared
-checkpoint folder, so the reports that only need a fitted model reuse the
-saved one instead of fitting again.
+Trained models are kept below the shared checkpoint folder under a name made from
+the content of the ticket log and the settings.  Reports that only need a fitted
+model reuse it, and changed tickets, another slice or another SLA threshold get a
+model of their own.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import os
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
@@ -28,6 +28,7 @@ from pyspark.storagelevel import StorageLevel
 from caseflow.operators import features as fx
 from caseflow.functions.exprs import rnd
 from caseflow.operators import models as mx
+from caseflow.operators.cases import slice_log
 from caseflow.plans.ticket_reports import ticket_rows
 from caseflow.session import shared_dir, use_utc
 from caseflow.sources.landing import read_table
@@ -49,12 +50,22 @@ class TrainedModels:
     pos_weight: float
 
 
-def feature_inputs(spark: SparkSession, landing_dir: str):
-    """(case features, label encodings, feature matrix, split) of the ticket log."""
+@dataclass(frozen=True)
+class Slice:
+    """The cases to train on; None keeps every value."""
+
+    source: str | None = None
+    priority: str | None = None
+    category: str | None = None
+
+
+def feature_inputs(spark: SparkSession, landing_dir: str, part: Slice = Slice(), sla_hrs: float = fx.SLA_HOURS):
+    """(case features, label encodings, feature matrix) of a slice of the ticket log."""
     rows = ticket_rows(spark, landing_dir, shared=True)
     feats = fx.case_features(tickets_to_events(rows), tickets_to_cases(rows))
+    feats = slice_log(feats, part.source, part.priority, part.category)
     enc = fx.fit_label_encodings(feats)
-    matrix = fx.feature_matrix(feats, enc)
+    matrix = fx.feature_matrix(feats, enc, sla_hrs=sla_hrs)
     return feats, enc, matrix
 
 
@@ -63,23 +74,16 @@ def split_matrix(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return matrix.join(fx.train_test_split(matrix, test_share, seed), fx.CASE_KEY)
 
 
-def _fingerprint(spark: SparkSession, landing_dir: str) -> list:
-    """The ticket files the models are trained from, with size and time where they are local."""
-    files = sorted(read_table(spark, landing_dir, "tickets").inputFiles())
-    out = []
-    for f in files:
-        local = f[len("file:"):] if f.startswith("file:") else f
-        try:
-            st = os.stat(local)
-            out.append([f, st.st_size, st.st_mtime_ns])
-        except OSError:
-            out.append([f])
-    return out
+def _data_signature(spark: SparkSession, landing_dir: str) -> list[str]:
+    """Row count and sum of row hashes of the ticket log: equal for equal rows, wherever and in whatever order they lie."""
+    tickets = read_table(spark, landing_dir, "tickets")
+    row = tickets.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(tickets.columns)).cast("decimal(38,0)"))).first()
+    return [str(v) for v in row]
 
 
-def _model_root(spark: SparkSession, landing_dir: str, n_trees: int, test_share: float, seed: int) -> str:
+def _model_root(spark: SparkSession, landing_dir: str, *settings) -> str:
     """Model folder named by the training data and settings, below the shared folder."""
-    ident = json.dumps([_fingerprint(spark, landing_dir), n_trees, test_share, seed])
+    ident = json.dumps([_data_signature(spark, landing_dir), *settings])
     key = hashlib.md5(ident.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/caseflow/models/{key}"
 
@@ -93,11 +97,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def train_models(spark: SparkSession, landing_dir: str, n_trees: int = mx.N_TREES, test_share: float = TEST_SHARE,
-                 seed: int = SEED, sla_hrs: float = fx.SLA_HOURS, model_root: str | None = None) -> TrainedModels:
+                 seed: int = SEED, sla_hrs: float = fx.SLA_HOURS, part: Slice = Slice(),
+                 model_root: str | None = None) -> TrainedModels:
     """Fit both models on the training split, evaluate on the test split, save and record the run."""
     use_utc(spark)
-    root = model_root or _model_root(spark, landing_dir, n_trees, test_share, seed)
-    _, enc, matrix = feature_inputs(spark, landing_dir)
+    root = model_root or _model_root(spark, landing_dir, n_trees, test_share, seed, sla_hrs, astuple(part))
+    _, enc, matrix = feature_inputs(spark, landing_dir, part, sla_hrs)
     data = split_matrix(matrix, test_share, seed).persist(StorageLevel.MEMORY_AND_DISK)
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     median = matrix.agg(F.median("cycle_time_mins").alias("m")).first()["m"]
@@ -138,16 +143,16 @@ def load_models(spark: SparkSession, root: str) -> TrainedModels:
 
 
 def trained_models(spark: SparkSession, landing_dir: str, n_trees: int = mx.N_TREES, test_share: float = TEST_SHARE,
-                   seed: int = SEED) -> TrainedModels:
-    """The saved models for this landing folder and settings, fitting them first if needed."""
-    root = _model_root(spark, landing_dir, n_trees, test_share, seed)
+                   seed: int = SEED, sla_hrs: float = fx.SLA_HOURS, part: Slice = Slice()) -> TrainedModels:
+    """The saved models for this training data and these settings, fitting them first if needed."""
+    root = _model_root(spark, landing_dir, n_trees, test_share, seed, sla_hrs, astuple(part))
     if _exists(spark, f"{root}/meta"):
         return load_models(spark, root)
-    return train_models(spark, landing_dir, n_trees, test_share, seed, model_root=root)
+    return train_models(spark, landing_dir, n_trees, test_share, seed, sla_hrs, part, root)
 
 
-def _split(spark: SparkSession, landing_dir: str) -> DataFrame:
-    _, _, matrix = feature_inputs(spark, landing_dir)
+def _split(spark: SparkSession, landing_dir: str, part: Slice = Slice(), sla_hrs: float = fx.SLA_HOURS) -> DataFrame:
+    _, _, matrix = feature_inputs(spark, landing_dir, part, sla_hrs)
     return split_matrix(matrix)
 
 
@@ -231,10 +236,17 @@ def run_feature_importance(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def train_prediction_models(spark: SparkSession, landing_dir: str, source: str | None = None,
-                            priority: str | None = None, category: str | None = None) -> DataFrame:
-    """Train (or reuse) both models, report test metrics per model and append a history row."""
-    m = trained_models(spark, landing_dir)
-    data = _split(spark, landing_dir)
+                            priority: str | None = None, category: str | None = None,
+                            sla_hrs: float = fx.SLA_HOURS, n_trees: int = mx.N_TREES) -> DataFrame:
+    """Train both models on a slice of the ticket log and report test metrics per model.
+
+    Models already saved for the same tickets and settings are reused; only a real fit is added to the history.
+    """
+    part = Slice(source, priority, category)
+    root = _model_root(spark, landing_dir, n_trees, TEST_SHARE, SEED, sla_hrs, astuple(part))
+    fitted = not _exists(spark, f"{root}/meta")
+    m = trained_models(spark, landing_dir, n_trees, sla_hrs=sla_hrs, part=part)
+    data = _split(spark, landing_dir, part, sla_hrs)
     reg = mx.regression_metrics(mx.delay_predictions(m.delay, data.where(F.col("split") == "test")),
                                 _sizes(data, "split")).first()
     risk = mx.predict_sla_risk(mx.breach_probability(m.sla, data.where(F.col("split_sla") == "test")))
@@ -246,9 +258,11 @@ def train_prediction_models(spark: SparkSession, landing_dir: str, source: str |
     schema = ("model string, n_train bigint, n_test bigint, mae_hrs double, rmse_hrs double, r2_log double, "
               "auc double, precision double, recall double, f1 double")
     out = spark.createDataFrame(rows, schema)
+    if not fitted:
+        return out
     history = out.select(
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("trained_at"),
-        F.lit(json.dumps({"source": source, "priority": priority, "category": category})).alias("filters"),
+        F.lit(json.dumps({**asdict(part), "sla_hrs": sla_hrs})).alias("filters"),
         "*",
     )
     history.coalesce(1).write.mode("append").parquet(f"{m.root}/history")
