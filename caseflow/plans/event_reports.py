@@ -1,7 +1,8 @@
 """Reports over the landed generic event log (``log_events``).
 
 Each ``run_*`` function takes a session and a landing folder, reads the tables
-it needs and returns a lazy DataFrame; nothing is collected.  They share two
+it needs and returns a DataFrame; some run jobs for totals or shared inputs
+before they return.  They share two
 inputs: the clean log (normalized, duplicates removed) and the timed log (the
 clean log with waits and cycle times, as the event-log load writes it).
 """
