@@ -2,11 +2,16 @@
 
 Documents with equal sets form one class, and only classes are compared.
 
-1. Candidates.  Two sets with Jaccard similarity of at least t differ in few
-   shingles.  Each set is dealt into more parts (by shingle hash) than there can be
-   differences, so similar sets agree in a whole part.  Classes that share a part
-   are joined into clusters; a cluster contains all links of its members.
-2. Links.  Inside a cluster a T-occurrence search finds the sets that reach the
+1. Filter.  At most a share of 1 - t of a set can be missing from a set with Jaccard
+   similarity of at least t.  Classes with more shingles than that which no other
+   class has are linked with nothing.  Counting a hashed part of all shingles is
+   enough to rule out most classes, and never rules out a linked one.
+2. Candidates.  Each remaining set is ordered from its rarest to its most frequent
+   shingle.  Similar sets share one of the first that can be missing plus one, so only
+   these are compared; a passage that many texts quote is not among them unless it makes
+   up nearly the whole text.  Classes that share one are joined into clusters; a cluster
+   contains all links of its members.
+3. Links.  Inside a cluster a T-occurrence search finds the sets that reach the
    needed overlap: short inverted lists are merged, long ones are probed by binary
    search (DivideSkip).  Pairs that are already connected are skipped.
    Clusters of more than ``BLOCK`` classes are searched in blocks.
@@ -27,8 +32,6 @@ from caseflow.llm.components import components
 from caseflow.llm.text_arrays import Slice, blank_words, lower, mix64, span_hash, stored, text_slices
 
 BLOCK = 1_000
-# Parts beyond the possible differences; sets with no more empty parts than this need not emit empty parts.
-SPARE = 2
 # Weight of a binary probe against a merge step when lists are divided into short and long ones.
 PROBE_WEIGHT = 0.0085
 
@@ -65,50 +68,9 @@ def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
-def size_levels(largest: int) -> np.ndarray:
-    """Lower bounds of the size levels up to ``largest``, each about half as large again as the one before."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
-    return np.array(bounds)
-
-
-def part_keys(values: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (set number, key) such that any two sets with the wanted similarity share one.
-
-    Both sets of a pair use the level of the larger one, so a set also emits keys for higher levels
-    in which a similar larger set can lie.
-    """
-    bounds = size_levels(int(counts.max(initial=0)) * 100 // percent + 1)
-    own = np.searchsorted(bounds, counts, side="right") - 1
-    owners, keys = [], []
-    for step in range(len(bounds)):
-        level = own + step
-        fits = (counts > 0) & (level < len(bounds) - 1)
-        fits[fits] &= (step == 0) | (100 * counts[fits] >= percent * bounds[level[fits]])
-        chosen = np.flatnonzero(fits)
-        if not len(chosen):
-            break
-        inside = np.repeat(fits, counts)
-        value, n, at = values[inside], counts[chosen], level[chosen]
-        most = bounds[at + 1] - 1
-        parts = 2 * most * (100 - percent) // (100 + percent) + 1 + SPARE
-        base = np.cumsum(parts) - parts
-        mixed = mix64(value)
-        slot = np.repeat(base, n) + (mixed % np.repeat(parts, n).astype(np.uint64)).astype(np.int64)
-        order = np.argsort(slot, kind="stable")
-        filled = np.bincount(slot, minlength=int(parts.sum()))
-        sums = group_sums(mix64(mixed)[order], filled)
-        owner = np.repeat(np.arange(len(chosen)), parts)
-        empty = np.bincount(owner, weights=filled == 0, minlength=len(chosen))
-        emit = (filled > 0) | (empty > SPARE)[owner]
-        number = np.arange(len(owner)) - base[owner]
-        tag = mix64((at[owner] * 2_000_003 + number).astype(np.uint64))
-        owners.append(chosen[owner[emit]])
-        keys.append(mix64(sums + tag)[emit])
-    if not owners:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(owners), np.concatenate(keys)
+def set_hash(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One signed 64-bit hash per set of shingles."""
+    return mix64(group_sums(mix64(values), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
 class Groups:
@@ -193,6 +155,55 @@ def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.mapInArrow(search, "a bigint, b bigint")
 
 
+def _linkable(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Classes (``node`` and their smallest ``k``) without too many shingles of their own to be linked."""
+    # a hashed part of all shingles, twice the share in which linked sets may differ
+    limit = np.uint64(min(2 * (100 - percent), 100) * ((1 << 64) // 100 - 1))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(1)):
+                values, counts = shingle_sets(part, size)
+                chosen = values <= limit
+                node = np.repeat(set_hash(values, counts), counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[chosen].view(np.int64)), pa.array(node[chosen])], ["shingle", "node"])
+
+    owners = texts.mapInArrow(counted, "shingle bigint, node bigint").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("other"))
+    own = owners.where("node = other").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    classes = members.where("n > 0").groupBy("node").agg(F.min("k").alias("k"), F.first("n").alias("n"))
+    return classes.join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n"))
+
+
+def _with_node(texts: DataFrame, size: int) -> DataFrame:
+    """The texts ``t`` with the hash ``node`` of their shingle set."""
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                node = set_hash(*shingle_sets(part, size))
+                yield pa.RecordBatch.from_arrays([pa.array(node), batch.column(0).slice(part.first, len(part))], ["node", "t"])
+
+    return texts.select("t").mapInArrow(label, "node bigint, t string")
+
+
+def _rare_matches(found: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect all classes with a common shingle among their rarest ones."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                values, counts = shingle_sets(part, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values.view(np.int64)), pa.array(np.repeat(set_hash(values, counts), counts)),
+                     pa.array(np.repeat(counts, counts).astype(np.int32))], ["shingle", "a", "n"])
+
+    held = found.select("t").mapInArrow(spread, "shingle bigint, a bigint, n int").withColumn(
+        "owners", F.count(F.lit(1)).over(Window.partitionBy("shingle")).cast("int"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy("owners", "shingle"))
+    rare = held.withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).where("owners > 1")
+    return rare.select("a", F.min("a").over(Window.partitionBy("shingle")).alias("b")).where("a <> b")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Per text: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over links.
 
@@ -205,43 +216,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 values, counts = shingle_sets(part, size)
-                node = mix64(group_sums(mix64(values), counts) + counts.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)), pa.array(counts), pa.array(node.view(np.int64))],
+                    [batch.column(0).slice(part.first, len(part)), pa.array(counts), pa.array(set_hash(values, counts))],
                     ["k", "n", "node"])
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for part in text_slices(batch.column(1)):
-                values, counts = shingle_sets(part, size)
-                node = mix64(group_sums(mix64(values), counts) + counts.astype(np.uint64)).view(np.int64)
-                owner, key_ = part_keys(values, counts, percent)
-                nodes.append(node[owner])
-                keys.append(key_.view(np.int64))
-            node, key_ = np.concatenate(nodes), np.concatenate(keys)
-            order = np.lexsort((node, key_))
-            node, key_ = node[order], key_[order]
-            new = np.ones(len(node), dtype=bool)
-            new[1:] = key_[1:] != key_[:-1]
-            hub = node[np.flatnonzero(new)][np.cumsum(new) - 1] if len(node) else node
-            # one node per key and batch travels to the key's task; the others are linked to it here
-            other = ~new & (node != hub)
-            pairs = np.unique(np.stack([node[other], hub[other]]), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key_[new], mix64(pairs[0].view(np.uint64)).view(np.int64)])),
-                 pa.array(np.concatenate([node[new], pairs[0]])), pa.array(np.concatenate([node[new], pairs[1]]))],
-                ["part", "a", "b"])
-
     members = stored(texts.mapInArrow(classify, "k bigint, n bigint, node bigint"), "classes")
-    shared = texts.mapInArrow(share, "part bigint, a bigint, b bigint")
-    # at most one node per batch shares a part here, so a part of very many texts stays small
-    met = shared.withColumn("hub", F.min("a").over(Window.partitionBy("part"))).where("a <> hub or a <> b")
-    clusters = components(met.select("a", F.explode(F.array("hub", "b")).alias("b")))
+    first = _linkable(texts, members, size, percent).select("k").distinct()
+    found = stored(_with_node(texts.join(first, "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
+    clusters = components(_rare_matches(found, size, percent))
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    first = members.where("n > 0").groupBy("node").agg(F.min("k").alias("k"))
-    chosen = clusters.join(sizes, "root").join(first, "node")
-    found = stored(chosen.join(texts, "k").dropDuplicates(["node"]).withColumnRenamed("root", "cluster"), "clusters")
+    found = stored(clusters.join(sizes, "root").join(found, "node").withColumnRenamed("root", "cluster"), "clusters")
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     # the cluster's smallest node visits every block and ties the blocks together
