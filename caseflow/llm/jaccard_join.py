@@ -121,7 +121,7 @@ def occurrence_links(sets: list[np.ndarray], percent: int, groups: Groups, queri
 
 
 def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links of each task; rows are ``task``, ``node``, ``root`` (known component), ``query`` and the text ``t``."""
+    """Edges that connect the linked texts of each task; rows are ``task``, ``node``, ``root`` (known component), ``query`` and the text ``t``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
@@ -135,8 +135,11 @@ def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
                 groups.join(i, seen.setdefault(rows[node][0], i))
             queries = range(sum(rows[x][1] for x in order))
             links = occurrence_links([rows[x][2] for x in order], percent, groups, queries) if len(order) > 1 else []
+            # a star per group, so that most groups need no further contraction
+            linked, least = sorted({i for link in links for i in link}, key=lambda i: order[i]), {}
+            stars = [(order[i], least.setdefault(groups.root(i), order[i])) for i in linked]
             return pa.RecordBatch.from_arrays(
-                [pa.array([order[link[side]] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+                [pa.array([star[side] for star in stars], pa.int64()) for side in (0, 1)], ["a", "b"])
 
         for batch in batches:
             names = [batch.column(i).to_pylist() for i in range(4)]

@@ -32,6 +32,12 @@ def test_groups_equal_brute_force(docs, texts, monkeypatch, size, percent, block
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_brute_force(texts, size, percent)
 
 
+def test_rows_with_one_key_keep_their_own_sets(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (3, "a b c d e f"), (4, "k l m n o p")]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (7, 7)], "a bigint, b bigint")
     found = {r["node"]: r["root"] for r in components(edges).collect()}
