@@ -224,7 +224,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                     ["k", "n", "node"])
 
     members = stored(texts.mapInArrow(classify, "k bigint, n bigint, node bigint"), "classes")
-    first = _linkable(texts, members, size, percent).select("k").distinct()
+    # once stored, its size is known: Spark sends a small key table to the texts instead of shuffling them
+    first = stored(_linkable(texts, members, size, percent).select("k").distinct(), "keys")
     found = stored(_with_node(texts.join(first, "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
     clusters = components(_rare_matches(found, size, percent))
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
