@@ -13,7 +13,7 @@ Documents with equal sets form one class, and only classes are compared.
    contains all links of its members.
 3. Links.  Inside a cluster a T-occurrence search finds the sets that reach the
    needed overlap: short inverted lists are merged, long ones are probed by binary
-   search (DivideSkip).  Pairs that are already connected are skipped.
+   search (DivideSkip).  Sets that are already connected are left out of the merge.
    Clusters of more than ``BLOCK`` classes are searched in blocks.
 """
 
@@ -73,23 +73,8 @@ def set_hash(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix64(group_sums(mix64(values), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
-class Groups:
-    """Union-find over the numbers 0 to n - 1."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.parent[self.root(i)] = self.root(j)
-
-
-def occurrence_links(sets: list[np.ndarray], percent: int, groups: Groups, queries: range) -> list[tuple[int, int]]:
-    """Links between ``queries`` and all sets that connect what ``groups`` does not connect yet."""
+def occurrence_links(sets: list[np.ndarray], percent: int, group: np.ndarray, queries: range) -> list[tuple[int, int]]:
+    """Links between ``queries`` and all sets that connect different groups; ``group`` (a number per set) is kept up to date."""
     size = np.array([len(s) for s in sets])
     n = len(sets)
     shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
@@ -99,23 +84,27 @@ def occurrence_links(sets: list[np.ndarray], percent: int, groups: Groups, queri
     ends = np.cumsum(size)
     links = []
     for q in queries:
+        apart = group != group[q]  # sets that are connected already need no comparison
+        if not apart.any():
+            continue
         mine = number[ends[q] - size[q]: ends[q]]
         least = -(-percent * size[q] // 100)  # no similar set shares fewer shingles
         lists = mine[np.argsort(bounds[mine + 1] - bounds[mine], kind="stable")]
         longest = int(bounds[lists[-1] + 1] - bounds[lists[-1]])
         long = min(int(least) - 1, int(least / (PROBE_WEIGHT * np.log2(longest + 1) + 1)))
         short, probed = lists[: len(lists) - long], lists[len(lists) - long:]
-        merged = heapq.merge(*[(postings[bounds[s]: bounds[s + 1]] - s * n).tolist() for s in short])
+        listed = [postings[bounds[s]: bounds[s + 1]] - s * n for s in short]
+        merged = heapq.merge(*[x[apart[x]].tolist() for x in listed])
         found = [(c, sum(1 for _ in same)) for c, same in groupby(merged)]
         for c, count in sorted(found, key=lambda f: -f[1]):
-            if c == q or count < least - long or groups.root(c) == groups.root(q):
+            if count < least - long or group[c] == group[q]:
                 continue
             if min(size[c], size[q]) * 100 < percent * max(size[c], size[q]):
                 continue
             at = np.searchsorted(postings, probed * n + c)
             common = count + int((postings[np.minimum(at, len(postings) - 1)] == probed * n + c).sum())
             if 100 * common >= percent * (size[c] + size[q] - common):
-                groups.join(c, q)
+                group[group == group[c]] = group[q]
                 links.append((q, c))
     return links
 
@@ -130,14 +119,12 @@ def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
             for _, node, root, query, values in held:
                 rows[node] = (root, query or rows.get(node, (0, False))[1], values)
             order = sorted(rows, key=lambda x: (not rows[x][1], len(rows[x][2]), x))
-            groups, seen = Groups(len(order)), {}
-            for i, node in enumerate(order):
-                groups.join(i, seen.setdefault(rows[node][0], i))
+            group = np.unique([rows[x][0] for x in order], return_inverse=True)[1]
             queries = range(sum(rows[x][1] for x in order))
-            links = occurrence_links([rows[x][2] for x in order], percent, groups, queries) if len(order) > 1 else []
+            links = occurrence_links([rows[x][2] for x in order], percent, group, queries) if len(order) > 1 else []
             # a star per group, so that most groups need no further contraction
             linked, least = sorted({i for link in links for i in link}, key=lambda i: order[i]), {}
-            stars = [(order[i], least.setdefault(groups.root(i), order[i])) for i in linked]
+            stars = [(order[i], least.setdefault(group[i], order[i])) for i in linked]
             return pa.RecordBatch.from_arrays(
                 [pa.array([star[side] for star in stars], pa.int64()) for side in (0, 1)], ["a", "b"])
 

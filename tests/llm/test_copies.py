@@ -1,7 +1,10 @@
 """Similarity groups and repeated-text removal against brute force."""
 
+import random
+
 import pytest
 
+from caseflow.llm import components as components_module
 from caseflow.llm import jaccard_join
 from caseflow.llm.components import components
 from caseflow.llm.repeated_text import remove_repeats
@@ -44,6 +47,20 @@ def test_chain_is_one_component(spark):
     assert found == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
 
 
+def test_components_of_random_graphs(spark, monkeypatch):
+    monkeypatch.setattr(components_module, "HELD_NODES", 5)
+    rng = random.Random(3)
+    for edges_per_node in (0.4, 0.8, 1.2):
+        edges = [(rng.randrange(200), rng.randrange(200)) for _ in range(int(200 * edges_per_node))]
+        root = {x: x for edge in edges if edge[0] != edge[1] for x in edge}
+        for _ in root:
+            for a, b in edges:
+                if a != b:
+                    root[a] = root[b] = min(root[a], root[b])
+        found = components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(7)).collect()
+        assert sorted((r["node"], r["root"]) for r in found) == sorted(root.items())
+
+
 def test_removal_equals_brute_force(docs, texts):
     seen, expected = set(), {}
     for k in sorted(texts):
