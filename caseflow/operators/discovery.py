@@ -111,7 +111,9 @@ def heuristic_net(
     touching an activity with fewer events (needs ``activity_totals``).
     """
     m = dependency_measures(dfg).where(F.col("count") >= F.lit(min_dfg_occurrences))
-    if activity_totals is not None and min_act_count > 1:
+    if min_act_count > 1:
+        if activity_totals is None:
+            raise ValueError("min_act_count needs activity_totals")
         frequent = activity_totals.where(F.col("count") >= F.lit(min_act_count)).select("activity")
         m = m.join(frequent.withColumnRenamed("activity", "from_activity"), "from_activity", "left_semi").join(
             frequent.withColumnRenamed("activity", "to_activity"), "to_activity", "left_semi"

@@ -135,12 +135,13 @@ def _event(activity: Column, ts: Column, seq: int) -> Column:
     return F.struct(activity.alias("activity"), ts.alias("timestamp"), F.lit(seq).alias("seq"))
 
 
-def tickets_to_events(tickets: DataFrame, source: str = TICKET_SOURCE) -> DataFrame:
+def tickets_to_events(tickets: DataFrame, source: str = TICKET_SOURCE, with_export: bool = False) -> DataFrame:
     """Events of clean ticket rows (see :func:`clean_ticket_rows`), with waits and cycle times.
 
     ``wait_time_mins`` is the gap to the previous event of the ticket in
     (timestamp, seq) order and ``cycle_time_mins`` the ticket's last minus first
-    event time, both rounded half-even to 2 decimals.
+    event time, both rounded half-even to 2 decimals.  ``with_export`` adds
+    ``exported_on``, the date of the export that the ticket row came from.
     """
     created = F.col("created_at")
     status = F.coalesce(F.lower(F.col("current_status")), F.lit("unknown"))
@@ -178,7 +179,8 @@ def tickets_to_events(tickets: DataFrame, source: str = TICKET_SOURCE) -> DataFr
         "escalated",
         "resolution_time_hrs",
         cycle.alias("cycle_time_mins"),
-    ).select(*TICKET_EVENT_COLUMNS)
+        *([export_date().alias("exported_on")] if with_export else []),
+    ).select(*TICKET_EVENT_COLUMNS, *(["exported_on"] if with_export else []))
 
 
 def tickets_to_cases(tickets: DataFrame, source: str = TICKET_SOURCE, with_resolved: bool = False) -> DataFrame:
