@@ -1,4 +1,4 @@
-"""Exact similarity join on sets of word shingles, as connected groups of documents.
+"""Exact similarity join on sets of word shingles: links per document, and connected groups of documents.
 
 Documents with equal sets form one class, and only classes are compared.
 
@@ -11,17 +11,16 @@ Documents with equal sets form one class, and only classes are compared.
    these are compared; a passage that many texts quote is not among them unless it makes
    up nearly the whole text.  Classes that share one are joined into clusters; a cluster
    contains all links of its members.
-3. Links.  Inside a cluster a T-occurrence search finds the sets that reach the
-   needed overlap: short inverted lists are merged, long ones are probed by binary
-   search (DivideSkip).  Sets that are already connected are left out of the merge.
-   Clusters of more than ``BLOCK`` classes are searched in blocks.
+3. Links.  Inside a cluster a T-occurrence search finds all sets that reach the needed
+   overlap: short inverted lists are counted, and long ones are probed by binary search
+   for the sets that can still reach it (DivideSkip), or counted too where these are many.
+   Clusters of more than ``BLOCK`` classes are searched in pairs of blocks.  Links are
+   counted where they are found, each as often as its class has documents.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,8 @@ from caseflow.llm.text_arrays import Slice, blank_words, lower, mix64, span_hash
 BLOCK = 1_000
 # Weight of a binary probe against a merge step when lists are divided into short and long ones.
 PROBE_WEIGHT = 0.0085
+# Entries of a list that are counted in the time of one binary probe.
+PROBE_ENTRIES = 30
 
 
 def shingle_sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,60 +74,70 @@ def set_hash(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix64(group_sums(mix64(values), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
-def occurrence_links(sets: list[np.ndarray], percent: int, group: np.ndarray, queries: range) -> list[tuple[int, int]]:
-    """Links between ``queries`` and all sets that connect different groups; ``group`` (a number per set) is kept up to date."""
+def occurrence_links(sets: list[np.ndarray], percent: int, asking: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the later sets it links with; only the first ``asking`` sets ask, and if others follow, only those answer."""
     size = np.array([len(s) for s in sets])
     n = len(sets)
     shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(n), size)
-    postings = np.sort(number * n + owner)  # inverted lists, one after the other
-    bounds = np.searchsorted(postings, np.arange(len(shingles) + 1) * n)
     ends = np.cumsum(size)
-    links = []
-    for q in queries:
-        apart = group != group[q]  # sets that are connected already need no comparison
-        if not apart.any():
-            continue
+    answering = ends[asking - 1] if asking < n else 0
+    postings = np.sort(number[answering:] * n + np.repeat(np.arange(n), size)[answering:])  # inverted lists, one after the other
+    bounds = np.searchsorted(postings, np.arange(len(shingles) + 1) * n)
+    owner = postings % n
+
+    def count(lists: np.ndarray) -> np.ndarray:
+        return np.bincount(np.concatenate([owner[a:b] for a, b in zip(bounds[lists], bounds[lists + 1], strict=True)]), minlength=n)
+
+    for q in range(asking):
         mine = number[ends[q] - size[q]: ends[q]]
         least = -(-percent * size[q] // 100)  # no similar set shares fewer shingles
-        lists = mine[np.argsort(bounds[mine + 1] - bounds[mine], kind="stable")]
-        longest = int(bounds[lists[-1] + 1] - bounds[lists[-1]])
-        long = min(int(least) - 1, int(least / (PROBE_WEIGHT * np.log2(longest + 1) + 1)))
-        short, probed = lists[: len(lists) - long], lists[len(lists) - long:]
-        listed = [postings[bounds[s]: bounds[s + 1]] - s * n for s in short]
-        merged = heapq.merge(*[x[apart[x]].tolist() for x in listed])
-        found = [(c, sum(1 for _ in same)) for c, same in groupby(merged)]
-        for c, count in sorted(found, key=lambda f: -f[1]):
-            if count < least - long or group[c] == group[q]:
-                continue
-            if min(size[c], size[q]) * 100 < percent * max(size[c], size[q]):
-                continue
-            at = np.searchsorted(postings, probed * n + c)
-            common = count + int((postings[np.minimum(at, len(postings) - 1)] == probed * n + c).sum())
-            if 100 * common >= percent * (size[c] + size[q] - common):
-                group[group == group[c]] = group[q]
-                links.append((q, c))
-    return links
+        length = bounds[mine + 1] - bounds[mine]
+        order = np.argsort(length, kind="stable")
+        long = max(0, min(int(least) - 1, int(least / (PROBE_WEIGHT * np.log2(length.max() + 1) + 1))))
+        short, probed = mine[order[: len(mine) - long]], mine[order[len(mine) - long:]]
+        common = count(short)
+        c = np.flatnonzero(common >= max(1, least - long))
+        c = c[(c > q) & (np.minimum(size[c], size[q]) * 100 >= percent * np.maximum(size[c], size[q]))]
+        if not len(c):
+            continue
+        common = common[c]
+        if long and len(c) * long * PROBE_ENTRIES < length[order[len(mine) - long:]].sum():
+            wanted = probed * n + c[:, None]
+            at = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
+            common += (postings[at] == wanted).sum(axis=1)
+        elif long:
+            common += count(probed)[c]
+        c = c[100 * common >= percent * (size[c] + size[q] - common)]
+        if len(c):
+            yield q, c
 
 
 def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges that connect the linked texts of each task; rows are ``task``, ``node``, ``root`` (known component), ``query`` and the text ``t``."""
+    """Linked texts of each task: ``a``, the smallest text ``b`` it is connected with, and its number of ``links``.
+
+    Rows are ``task``, ``node``, ``copies`` (documents with this text's set), ``side`` and the text ``t``.  Texts
+    of side 0 are compared with each other, those of side 1 only with those of side 2.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def solve() -> pa.RecordBatch:
-            rows = {}
-            for _, node, root, query, values in held:
-                rows[node] = (root, query or rows.get(node, (0, False))[1], values)
-            order = sorted(rows, key=lambda x: (not rows[x][1], len(rows[x][2]), x))
-            group = np.unique([rows[x][0] for x in order], return_inverse=True)[1]
-            queries = range(sum(rows[x][1] for x in order))
-            links = occurrence_links([rows[x][2] for x in order], percent, group, queries) if len(order) > 1 else []
+            held.sort(key=lambda row: (row[3], row[1]))
+            node, copies = (np.array([row[i] for row in held]) for i in (1, 2))
+            asking = sum(row[3] < 2 for row in held)
+            paired = held[0][3] == 0 or 0 < asking < len(held)
+            group, links = np.arange(len(held)), np.zeros(len(held), np.int64)
+            for q, c in occurrence_links([row[4] for row in held], percent, asking) if paired else ():
+                links[q] += copies[c].sum()
+                links[c] += copies[q]
+                if (group[c] != group[q]).any():
+                    group[np.isin(group, group[c])] = group[q]
             # a star per group, so that most groups need no further contraction
-            linked, least = sorted({i for link in links for i in link}, key=lambda i: order[i]), {}
-            stars = [(order[i], least.setdefault(group[i], order[i])) for i in linked]
+            linked = np.flatnonzero(links)
+            least = np.full(len(held), np.iinfo(np.int64).max)
+            np.minimum.at(least, group[linked], node[linked])
             return pa.RecordBatch.from_arrays(
-                [pa.array([star[side] for star in stars], pa.int64()) for side in (0, 1)], ["a", "b"])
+                [pa.array(node[linked]), pa.array(least[group[linked]]), pa.array(links[linked])], ["a", "b", "links"])
 
         for batch in batches:
             names = [batch.column(i).to_pylist() for i in range(4)]
@@ -141,12 +152,12 @@ def _find_links(tasks: DataFrame, size: int, percent: int) -> DataFrame:
         if held:
             yield solve()
 
-    rows = tasks.select("task", "node", "root", "query", "t").repartition("task").sortWithinPartitions("task")
-    return rows.mapInArrow(search, "a bigint, b bigint")
+    rows = tasks.select("task", "node", "copies", "side", "t").repartition("task").sortWithinPartitions("task")
+    return rows.mapInArrow(search, "a bigint, b bigint, links bigint")
 
 
 def _linkable(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Classes (``node`` and their smallest ``k``) without too many shingles of their own to be linked."""
+    """Classes (``node``, their smallest ``k`` and number of ``copies``) without too many shingles of their own to be linked."""
     # a hashed part of all shingles, twice the share in which linked sets may differ
     limit = np.uint64(min(2 * (100 - percent), 100) * ((1 << 64) // 100 - 1))
 
@@ -162,7 +173,7 @@ def _linkable(texts: DataFrame, members: DataFrame, size: int, percent: int) ->
     owners = texts.mapInArrow(counted, "shingle bigint, node bigint").groupBy("shingle").agg(
         F.min("node").alias("node"), F.max("node").alias("other"))
     own = owners.where("node = other").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    classes = members.where("n > 0").groupBy("node").agg(F.min("k").alias("k"), F.first("n").alias("n"))
+    classes = members.where("n > 0").groupBy("node").agg(F.min("k").alias("k"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies"))
     return classes.join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n"))
 
 
@@ -195,10 +206,10 @@ def _rare_matches(found: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Per text: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over links.
+    """Per text: ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``n_links``.
 
     Two texts link when 100 * shared shingles >= ``percent`` * all shingles of both.  Texts without
-    words (or null) link with nothing.  ``key`` is a whole number; rows that share one keep their own sets.
+    words (or null) link with nothing.  ``n_links`` counts the other texts that a text links with.  ``key`` is a whole number; rows that share one keep their own sets.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("k"), F.col(text).alias("t"))
 
@@ -212,36 +223,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     members = stored(texts.mapInArrow(classify, "k bigint, n bigint, node bigint"), "classes")
     # once stored, its size is known: Spark sends a small key table to the texts instead of shuffling them
-    first = stored(_linkable(texts, members, size, percent).select("k").distinct(), "keys")
-    found = stored(_with_node(texts.join(first, "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
+    classes = stored(_linkable(texts, members, size, percent).select("k", "node", "copies"), "keys")
+    found = stored(_with_node(texts.join(classes.select("k"), "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
     clusters = components(_rare_matches(found, size, percent))
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    found = stored(clusters.join(sizes, "root").join(found, "node").withColumnRenamed("root", "cluster"), "clusters")
-
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    # the cluster's smallest node visits every block and ties the blocks together
-    places = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1).cast("array<bigint>")).otherwise(F.array(block))
-    inside = found.withColumn("_b", F.explode(places)).select(
-        F.xxhash64("cluster", "_b").alias("task"), "node", F.col("node").alias("root"), F.lit(True).alias("query"), "t")
-    links = stored(_find_links(inside, size, percent), "links")
-    linked = components(links)
-
-    large = found.where("blocks > 1")
-    if not large.isEmpty():
-        # only texts outside a cluster's largest component can still gain a link across blocks
-        known = stored(large.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")), "large")
-        count = known.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("n"))
-        main = count.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-        rest = main.where("all > most").select("cluster", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("sides"))
-        open_ = known.join(rest, "cluster")
-        side = F.pmod(F.xxhash64("node", F.lit(1)), F.col("sides"))
-        targets = open_.withColumn("_s", F.explode(F.sequence(F.lit(0), F.col("sides") - 1).cast("array<bigint>"))).withColumn("_b", block).withColumn("query", F.lit(False))
-        asking = open_.where("root <> main").withColumn("_s", side).withColumn(
-            "_b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1).cast("array<bigint>"))).withColumn("query", F.lit(True))
-        across = targets.unionByName(asking).withColumn("task", F.xxhash64("cluster", "_s", "_b"))
-        linked = components(links.unionByName(_find_links(across, size, percent)))
+    found = clusters.join(sizes, "root").join(classes.drop("k"), "node").join(found, "node").withColumnRenamed("root", "cluster")
+
+    # every two blocks of a cluster meet in one task
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meetings = found.withColumn("_b", block).withColumn("_o", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tasks = meetings.withColumn("task", F.xxhash64("cluster", F.least("_b", "_o"), F.greatest("_b", "_o")))
+    side = F.when(F.col("_b") == F.col("_o"), 0).when(F.col("_b") < F.col("_o"), 1).otherwise(2)
+    links = stored(_find_links(tasks.withColumn("side", side), size, percent), "links")
+    linked = components(links).join(links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node")
 
     joined = members.join(linked, "node", "left").withColumn(
         "_group", F.when(F.col("n") > 0, F.coalesce("root", "node")).otherwise(F.xxhash64("k", F.lit("alone"))))
     least = joined.groupBy("_group").agg(F.min("k").alias("component_id"))
-    return joined.join(least, "_group").select(F.col("k").alias(key), F.col("n").alias("n_shingles"), "component_id")
+    copies = members.where("n > 0").groupBy("node").agg((F.count(F.lit(1)) - 1).alias("others"))
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("others", F.lit(0))
+    return joined.join(least, "_group").join(copies, "node", "left").select(
+        F.col("k").alias(key), F.col("n").alias("n_shingles"), "component_id", n_links.alias("n_links"))

@@ -16,6 +16,11 @@ def groups_by_brute_force(texts, size, percent):
         w = (t or "").lower().split()
         sets[k] = {tuple(w[i: i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
     root = {k: k for k in sets}
+    links = dict.fromkeys(sets, 0)
+    for a in sets:
+        for b in sets:
+            shared = len(sets[a] & sets[b])
+            links[a] += a != b and shared > 0 and 100 * shared >= percent * len(sets[a] | sets[b])
     changed = True
     while changed:
         changed = False
@@ -25,14 +30,29 @@ def groups_by_brute_force(texts, size, percent):
                 if shared and 100 * shared >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
                     root[a] = root[b] = min(root[a], root[b])
                     changed = True
-    return {k: (len(sets[k]), root[k]) for k in sets}
+    return {k: (len(sets[k]), root[k], links[k]) for k in sets}
 
 
 @pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 1_000), (5, 80, 1_000), (2, 60, 2)])
 def test_groups_equal_brute_force(docs, texts, monkeypatch, size, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     found = jaccard_join.similar_groups(docs, size=size, percent=percent).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_brute_force(texts, size, percent)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found} == groups_by_brute_force(texts, size, percent)
+
+
+@pytest.mark.parametrize("block", [1_000, 7])
+def test_all_links_of_a_large_group_are_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    rng = random.Random(8)
+    text = [f"w{i}" for i in range(80)]
+    texts = {}
+    for k in range(60):
+        changed = {rng.randrange(80) for _ in range(rng.randrange(4))}
+        texts[k] = " ".join(f"x{k}" if i in changed else w for i, w in enumerate(text))
+    found = jaccard_join.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    expected = groups_by_brute_force(texts, 5, 80)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found} == expected
+    assert len({links for _, _, links in expected.values()}) > 2
 
 
 def test_rows_with_one_key_keep_their_own_sets(spark):
