@@ -103,7 +103,7 @@ bsd-4-clause | 1 | bsd 4 clause | bsd 4 clause(?: license)?
 bsd-4-clause | 1 | advertising materials mentioning features | all advertising materials mentioning features or use of this software
 bsd-3-clause | 2 | 3 clause bsd | 3 clause bsd(?: license)?
 bsd-2-clause | 2 | 2 clause bsd | 2 clause bsd(?: license)?
-bsd-3-clause | 2 | new bsd license | (?:new|revised|modified) bsd license
+bsd-3-clause | 2 | bsd license | (?:new|revised|modified) bsd license
 bsd-3-clause | 2 | modified bsd license | modified bsd license
 bsd-2-clause | 2 | simplified bsd license | simplified bsd license
 bsd-2-clause | 2 | freebsd license | freebsd license
@@ -131,7 +131,7 @@ cpl-1.0 | 1 | common public license | common public license(?:(?: v| version)? 1
 ipl-1.0 | 2 | ibm public license | ibm public license(?:(?: v| version)? 1 0)?
 eupl-1.2 | 1 | eupl 1 2 | eupl(?: v)? 1 2
 eupl-1.1 | 1 | eupl 1 1 | eupl(?: v)? 1 1
-eupl | 2 | european union public licence | european union public licen[cs]e
+eupl | 2 | european union public | european union public licen[cs]e
 osl-3.0 | 1 | open software license 3 0 | open software license(?: v| version)? 3 0
 osl | 3 | open software license | open software license
 afl-3.0 | 1 | academic free license 3 0 | academic free license(?: v| version)? 3 0
@@ -154,7 +154,7 @@ unlicense | 2 | unlicense | (?:the )?unlicense
 wtfpl | 1 | do what you want public license | do what the [a-z]+ you want to public license
 wtfpl | 2 | wtfpl | wtfpl
 zlib | 2 | zlib license | zlib(?: libpng)? license
-zlib | 1 | provided as is without express implied warranty altered | this software is provided as is without any express or implied warranty in no event will the authors be held liable
+zlib | 1 | provided as is without express implied warranty liable | this software is provided as is without any express or implied warranty in no event will the authors be held liable
 libpng | 2 | libpng license | libpng license
 python-2.0 | 1 | python software foundation license | python software foundation license(?:(?: v| version)? 2)?
 python-2.0 | 2 | psf license | psf license(?: agreement)?
@@ -164,14 +164,14 @@ openssl | 2 | openssl license | openssl license
 openssl | 1 | includes developed openssl project | this product includes software developed by the openssl project
 curl | 2 | curl license | curl license
 ncsa | 1 | university illinois ncsa open source license | university of illinois ncsa open source license
-postgresql | 2 | postgresql license | postgresql licen[cs]e
+postgresql | 2 | postgresql | postgresql licen[cs]e
 vim | 2 | vim license | vim license
 tcl | 2 | tcl license | tcl(?: tk)? license
 w3c | 1 | w3c software notice license | w3c software(?: and document)? notice and license
 w3c | 2 | w3c license | w3c license
 ofl-1.1 | 1 | sil open font license | sil open font license(?:(?: v| version)? 1 1)?
 ofl-1.1 | 2 | ofl 1 1 | ofl 1 1
-ubuntu-font-1.0 | 1 | ubuntu font licence | ubuntu font licen[cs]e(?:(?: v| version)? 1 0)?
+ubuntu-font-1.0 | 1 | ubuntu font | ubuntu font licen[cs]e(?:(?: v| version)? 1 0)?
 bitstream-vera | 2 | bitstream vera | bitstream vera(?: fonts?)? (?:copyright|license)
 ms-pl | 1 | microsoft public license | microsoft public license(?: ms pl)?
 ms-rl | 1 | microsoft reciprocal license | microsoft reciprocal license(?: ms rl)?
@@ -198,16 +198,17 @@ odc-by-1.0 | 1 | open data commons attribution license | open data commons attri
 pddl-1.0 | 1 | public domain dedication license | (?:open data commons )?public domain dedication and license
 cdla-permissive-2.0 | 1 | community data license agreement permissive | community data license agreement permissive(?: (?:version )?2 0)?
 cdla-sharing-1.0 | 1 | community data license agreement sharing | community data license agreement sharing(?: (?:version )?1 0)?
-ogl-uk-3.0 | 1 | open government licence 3 0 | open government licen[cs]e(?: v| version)? ?3(?: 0)?
-ogl-uk | 2 | open government licence | open government licen[cs]e
+ogl-uk-3.0 | 1 | open government | open government licen[cs]e(?: v| version)? ?3(?: 0)?
+ogl-uk | 2 | open government | open government licen[cs]e
 etalab-2.0 | 1 | licence ouverte | licence ouverte(?:(?: v| version)? 2 0)?
 dl-de-by-2.0 | 1 | datenlizenz deutschland | datenlizenz deutschland(?: namensnennung)?(?:(?: version)? 2 0)?
-openrail-m | 1 | openrail | (?:creativeml |bigscience |bigcode )?open ?rail(?: m)?(?: license)?
+openrail-m | 1 | openrail | (?:creativeml |bigscience |bigcode )?openrail(?: m)?(?: license)?
+openrail-m | 1 | open rail | (?:creativeml |bigscience |bigcode )?open rail(?: m)?(?: license)?
 llama-community | 1 | llama community license | llama (?:[0-9] )?(?:[0-9] )?community license(?: agreement)?
 gemma-terms | 2 | gemma terms of use | gemma terms of use
 free-art-1.3 | 1 | free art license | free art license(?: 1 3)?
 gutenberg | 1 | project gutenberg license | (?:the )?(?:full )?project gutenberg(?: tm)? license
-gutenberg | 2 | project gutenberg ebook | this ebook is for the use of anyone anywhere
+gutenberg | 2 | ebook anyone anywhere | this ebook is for the use of anyone anywhere
 spdx | 3 | spdx license identifier | spdx license identifier [^ ]+
 mit | 1 | spdx license identifier mit | spdx license identifier mit
 apache-2.0 | 1 | spdx license identifier apache | spdx license identifier apache 2 0
@@ -221,9 +222,9 @@ cc0-1.0 | 1 | spdx license identifier cc0 | spdx license identifier cc0 1 0
 public-domain | 2 | public domain | (?:is |are |been )?(?:placed |released |dedicated )?(?:in|into|to) the public domain
 public-domain | 4 | public domain | public domain
 proprietary | 1 | proprietary confidential | (?:proprietary and confidential|confidential and proprietary)
-proprietary | 2 | unauthorized copying strictly prohibited | unauthori[sz]ed copying of this (?:file|document|software) .{0,60}?is strictly prohibited
+proprietary | 2 | copying strictly prohibited | unauthori[sz]ed copying of this (?:file|document|software) .{0,60}?is strictly prohibited
 proprietary | 2 | without prior written permission | (?:may not|must not|no part) .{0,160}? without (?:the )?(?:express )?prior written permission
-proprietary | 2 | end user license agreement | end user licen[cs]e agreement
+proprietary | 2 | end user agreement | end user licen[cs]e agreement
 non-commercial | 3 | non commercial use only | (?:for )?non commercial use only
 non-commercial | 3 | personal use only | (?:for )?personal use only
 research-only | 3 | research purposes only | (?:for )?(?:academic |non commercial )?research purposes only
