@@ -14,10 +14,13 @@ from caseflow.llm.hilbert_shards import curve_shards
 from caseflow.llm.jaccard_join import similar_groups
 from caseflow.llm.licenses import scan_licenses
 from caseflow.llm.packing import pack, token_pieces
+from caseflow.llm.page_archive import archive_pages, archived_pages
 from caseflow.llm.repeated_text import remove_repeats
 from caseflow.llm.severity import fit_severity, score_severity
 from caseflow.llm.text_arrays import stored
 from caseflow.llm.token_counts import count_tokens, unigram_vocabulary
+from caseflow.llm.vector_codes import books_sha256, code_text, compress, with_label_error
+from caseflow.session import checkpoint_dir, scratch_path
 
 
 def documents(spark: SparkSession, landing: str) -> DataFrame:
@@ -132,3 +135,18 @@ def language_model_report(spark: SparkSession, landing: str) -> DataFrame:
     scored = score_texts(documents(spark, landing))
     bits = F.when(F.col("n_bytes") > 0, -F.col("score") * 3.321928094887362 / F.col("n_bytes"))
     return scored.withColumn("bits_per_byte", bits).drop("n_bytes")
+
+
+def vector_code_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Four-byte codes of all embeddings, and the error that they leave per vector and per label."""
+    coded, books = compress(spark.read.parquet(f"{landing}/embeddings.parquet"))
+    return with_label_error(coded).select(
+        "vec_id", code_text().alias("code"), "error", "label_error", F.lit(books_sha256(books)).alias("codebooks_sha256"))
+
+
+def page_archive_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Archive all pages with repeated payloads stored once, and report what the archives hold."""
+    checkpoint_dir(spark)
+    path = scratch_path(spark, "pages")
+    archive_pages(spark.read.parquet(f"{landing}/pages.parquet"), path)
+    return archived_pages(spark, path)
