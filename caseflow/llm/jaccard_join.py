@@ -14,8 +14,10 @@ Documents with equal sets form one class, and only classes are compared.
 3. Links.  Inside a cluster a T-occurrence search finds all sets that reach the needed
    overlap: short inverted lists are counted, and long ones are probed by binary search
    for the sets that can still reach it (DivideSkip), or counted too where these are many.
-   Clusters of more than ``BLOCK`` classes are searched in pairs of blocks.  Links are
-   counted where they are found, each as often as its class has documents.
+   A shingle that most sets have is listed by the sets that lack it, so near copies of one
+   text cost little more than their differences.  Clusters of more than ``BLOCK`` classes or
+   ``BLOCK_BYTES`` of text are searched in pairs of blocks.  Links are counted where they are
+   found, each as often as its class has documents.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ from pyspark.sql import functions as F
 from caseflow.llm.components import components
 from caseflow.llm.text_arrays import Slice, blank_words, lower, mix64, span_hash, stored, text_slices
 
-BLOCK = 1_000
+BLOCK = 8_000
+BLOCK_BYTES = 16_000_000
+# Sets from which on it pays to list the sets without a common shingle.
+COMPLEMENT_FROM = 100
 # Weight of a binary probe against a merge step when lists are divided into short and long ones.
 PROBE_WEIGHT = 0.0085
 # Entries of a list that are counted in the time of one binary probe.
@@ -84,18 +89,31 @@ def occurrence_links(sets: list[np.ndarray], percent: int, asking: int) -> Itera
     postings = np.sort(number[answering:] * n + np.repeat(np.arange(n), size)[answering:])  # inverted lists, one after the other
     bounds = np.searchsorted(postings, np.arange(len(shingles) + 1) * n)
     owner = postings % n
-
-    def count(lists: np.ndarray) -> np.ndarray:
-        return np.bincount(np.concatenate([owner[a:b] for a, b in zip(bounds[lists], bounds[lists + 1], strict=True)]), minlength=n)
+    answers = np.arange(asking if answering else 0, n)
+    common_to_most = (np.diff(bounds) * 2 > len(answers)) & (len(answers) >= COMPLEMENT_FROM)
+    lists = {s: np.setdiff1d(answers, owner[bounds[s]: bounds[s + 1]], assume_unique=True) for s in np.flatnonzero(common_to_most).tolist()}
+    length_of = np.diff(bounds)
+    length_of[common_to_most] = len(answers) - length_of[common_to_most]
+
+    def held(some: np.ndarray) -> np.ndarray:
+        """How many of some shingles each set has."""
+        most = common_to_most[some]
+        few = some[~most]
+        found = np.bincount(np.concatenate([owner[:0], *[owner[a:b] for a, b in zip(bounds[few], bounds[few + 1], strict=True)]]), minlength=n)
+        lacking = [lists[s] for s in some[most].tolist()]
+        if lacking:
+            found[answers] += len(lacking)
+            found -= np.bincount(np.concatenate(lacking), minlength=n)
+        return found
 
     for q in range(asking):
         mine = number[ends[q] - size[q]: ends[q]]
         least = -(-percent * size[q] // 100)  # no similar set shares fewer shingles
-        length = bounds[mine + 1] - bounds[mine]
+        length = length_of[mine]
         order = np.argsort(length, kind="stable")
         long = max(0, min(int(least) - 1, int(least / (PROBE_WEIGHT * np.log2(length.max() + 1) + 1))))
         short, probed = mine[order[: len(mine) - long]], mine[order[len(mine) - long:]]
-        common = count(short)
+        common = held(short)
         c = np.flatnonzero(common >= max(1, least - long))
         c = c[(c > q) & (np.minimum(size[c], size[q]) * 100 >= percent * np.maximum(size[c], size[q]))]
         if not len(c):
@@ -106,7 +124,7 @@ def occurrence_links(sets: list[np.ndarray], percent: int, asking: int) -> Itera
             at = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
             common += (postings[at] == wanted).sum(axis=1)
         elif long:
-            common += count(probed)[c]
+            common += held(probed)[c]
         c = c[100 * common >= percent * (size[c] + size[q] - common)]
         if len(c):
             yield q, c
@@ -226,7 +244,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     classes = stored(_linkable(texts, members, size, percent).select("k", "node", "copies"), "keys")
     found = stored(_with_node(texts.join(classes.select("k"), "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
     clusters = components(_rare_matches(found, size, percent))
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    bytes_of = found.select("node", F.octet_length("t").alias("bytes"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    sizes = clusters.join(bytes_of, "node").groupBy("root").agg(blocks.alias("blocks"))
     found = clusters.join(sizes, "root").join(classes.drop("k"), "node").join(found, "node").withColumnRenamed("root", "cluster")
 
     # every two blocks of a cluster meet in one task
