@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions.ranking import global_rank
 from caseflow.llm.text_arrays import Slice, list_array, mix64, span_hash, stored, text_slices
 
 GRAM = 32
@@ -147,15 +148,26 @@ def repeated_windows(batch: pa.Table, length: int) -> pa.RecordBatch:
         [pa.array(c) for c in (k[row[first]], start[first], start[last] + length)], ["k", "low", "high"])
 
 
+def _with_place(rows: DataFrame) -> DataFrame:
+    """``rows`` with their place in the corpus as ``k``: the key itself, or the rank by key and text if a key is missing or repeated."""
+    if rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or k is null").isEmpty():
+        return rows
+    return stored(global_rank(rows, [F.col("k"), F.col("t")], "_place").withColumn("k", F.col("_place")).drop("_place"), "places")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100,
                    carry: Sequence[str] = ()) -> DataFrame:
-    """Per text: ``key``, ``n_bytes``, ``spans`` (removed byte ranges, in order), ``kept`` (remaining bytes) and ``carry``.
+    """Per row: ``key``, ``n_bytes``, ``spans`` (removed byte ranges, in order), ``kept`` (remaining bytes), and ``carried``,
+    a struct of the ``carry`` columns, if there are any.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a row with a smaller
-    ``key`` (a whole number), or earlier in the same text.  Matches never cross texts and are judged on the
-    input.  A null or short text loses nothing.  Rows that share a key count as one place of the corpus.
+    ``key`` (a whole number; null comes first), or earlier in the same text.  Matches never cross texts and are judged on the
+    input.  A null or short text loses nothing.  Rows that share a key are ordered by text, and of a repeated
+    row one copy keeps what is new in it.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("k"), F.col(text).alias("t"))
+    whole = _with_place(docs.select(F.struct(F.col(key).alias("key"), *[F.struct(*carry).alias("carried")] * bool(carry)).alias("others"),
+                                    F.col(key).cast("bigint").alias("k"), F.col(text).alias("t")))
+    texts = whole.select("k", "t")
     by_gram = Window.partitionBy("gram")
     groups = find_groups(texts, length).select(
         "*", F.lag("around").over(by_gram.orderBy("around", "k", "low")).alias("_before"),
@@ -219,12 +231,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 [batch.column(0), pa.array(sizes, pa.int64()), list_array(pairs, np.array(counts)), pa.array(kept, pa.binary()),
                  batch.column(3)], ["k", "n_bytes", "spans", "kept", "others"])
 
-    others = F.struct(F.lit(0).alias("_"), *carry).alias("others")
-    whole = docs.select(F.col(key).cast("bigint").alias("k"), F.col(text).alias("t"), others)
     kind = whole.schema["others"].dataType.simpleString()
     schema = f"k bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, others {kind}"
     return whole.join(removed, "k", "left").select("k", "t", "r", "others").mapInArrow(remove, schema).select(
-        F.col("k").alias(key), "n_bytes", "spans", "kept", *[F.col("others").getField(c).alias(c) for c in carry])
+        F.col("others.key").alias(key), "n_bytes", "spans", "kept", *["others.carried"] * bool(carry))
 
 
 def merge_ranges(ranges: pa.StructArray) -> np.ndarray:
