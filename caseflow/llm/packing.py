@@ -11,9 +11,11 @@ Pieces then find their window by their number among the pieces of equal length.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,34 @@ from caseflow.llm.text_arrays import stored
 # Splits text before byte-pair merging, as the vocabulary was made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_PER_BATCH = 2_000
+# Blanks in a row from which on the splitting pattern could run out of backtracking steps.
+LONG_BLANKS = 50_000
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks_file: str):
-    """The byte-pair encoder of a rank file (``base64 token, rank`` lines), loaded once per process."""
+def encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """The token ids of a text, as the public tokenizer gives them; loaded once per process.
+
+    Ids come from the rank file (``base64 token, rank`` lines), which is several times faster than the tokenizer's own JSON file.
+    That file has the same name with ``.json`` and encodes the rest: texts that hold one of its added tokens, such
+    as an end-of-text mark, and texts with blank runs too long for the splitting pattern.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    public = Tokenizer.from_file(str(Path(ranks_file).with_suffix(".json")))
+    added = [t.content for t in public.get_added_tokens_decoder().values()]
+    long_blanks = re.compile(r"\s{%d}" % LONG_BLANKS)
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in added) or (len(text) >= LONG_BLANKS and long_blanks.search(text)):
+            return public.encode(text, add_special_tokens=False).ids
+        return plain(text)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", window: int = 2048,
@@ -46,7 +66,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
     the pieces of equal length within a task.  A null text counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoding(ranks_file).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, part, seen = encoder(ranks_file), TaskContext.get().partitionId(), Counter()
         rows: list[tuple] = []
 
         def flush() -> pa.RecordBatch:
