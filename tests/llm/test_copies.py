@@ -99,6 +99,33 @@ def test_removal_equals_brute_force(docs, texts):
         assert all(b < c for (_, b), (c, _) in zip(spans, spans[1:], strict=False))
 
 
+def test_repeated_rows_keep_one_copy_of_their_text(spark):
+    a, b = "".join(random.Random(1).choices("abcdefgh ", k=300)), "".join(random.Random(2).choices("abcdefgh ", k=260))
+    rows = [(1, a), (1, a), (2, b), (2, a + b), (None, b), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    kept = sorted((r["doc_id"] or 0, len(r["kept"]), r["n_bytes"]) for r in remove_repeats(docs).collect())
+    assert kept[0] == (0, 260, 260) and kept[1:3] == [(1, 0, 300), (1, 300, 300)]
+    # id 2: the sorted order of its two texts decides which part is new, and only the seam is neither a nor b
+    assert sum(n for k, n, _ in kept if k == 2) <= 198 and kept[-2:] == [(3, 0, 0), (3, 0, 0)]
+
+
+def test_most_members_of_a_group_lie_in_few_tasks(spark, monkeypatch):
+    """Twice as many near copies send about twice as much to the search tasks, up to a block."""
+    sent = []
+    find = jaccard_join._find_links
+
+    def measured(tasks, *rest):
+        sent.append(tasks.selectExpr("sum(octet_length(t))").first()[0])
+        return find(tasks, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_find_links", measured)
+    for copies in (300, 600):
+        texts = [(k, " ".join(f"x{k}" if i == k % 160 else f"w{i}" for i in range(160))) for k in range(copies)]
+        found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id bigint, text string"))
+        assert {(r["component_id"], r["n_links"]) for r in found.collect()} == {(0, copies - 1)}
+    assert sent[1] < 2.2 * sent[0]
+
+
 def test_empty_tables(nothing):
     assert jaccard_join.similar_groups(nothing).count() == 0
     assert remove_repeats(nothing).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.fingerprints import likeness, signature, with_next
 from caseflow.llm.hilbert_shards import curve_shards, hilbert_index, write_shards
-from caseflow.llm.packing import best_fill, fill_plan, pack_texts
+from caseflow.llm.packing import best_fill, encoder, fill_plan, pack_texts
 
 
 def ranks_file():
@@ -62,7 +62,6 @@ def test_packed_tokens_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack_texts(docs, ranks_file(), window=256).collect()
     joined = {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
@@ -76,6 +75,15 @@ def test_packed_tokens_round_trip(docs, texts, nothing):
     assert pack_texts(nothing, ranks_file()).count() == 0
 
 
+def test_odd_texts_get_the_ids_of_the_public_tokenizer():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = encoder(ranks_file())
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x\t \n" * 90_000):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_likeness_follows_weighted_jaccard(docs, texts):
     signed = docs.select("doc_id", signature(F.coalesce("text", F.lit(""))).alias("s"))
     pairs = signed.alias("a").join(signed.alias("b"), F.expr("b.doc_id between a.doc_id and a.doc_id + 80")).select(
