@@ -218,8 +218,10 @@ def _rare_matches(found: DataFrame, size: int, percent: int) -> DataFrame:
 
     held = found.select("t").mapInArrow(spread, "shingle bigint, a bigint, n int").withColumn(
         "owners", F.count(F.lit(1)).over(Window.partitionBy("shingle")).cast("int"))
-    place = F.row_number().over(Window.partitionBy("a").orderBy("owners", "shingle"))
-    rare = held.withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).where("owners > 1")
+    # a set's own shingles are its rarest ones and match nothing, so only their number is needed
+    mine = Window.partitionBy("a")
+    place = F.col("n") - F.count(F.lit(1)).over(mine) + F.row_number().over(mine.orderBy("owners", "shingle"))
+    rare = held.where("owners > 1").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
     return rare.select("a", F.min("a").over(Window.partitionBy("shingle")).alias("b")).where("a <> b")
 
 
@@ -240,9 +242,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                     ["k", "n", "node"])
 
     members = stored(texts.mapInArrow(classify, "k bigint, n bigint, node bigint"), "classes")
-    # once stored, its size is known: Spark sends a small key table to the texts instead of shuffling them
     classes = stored(_linkable(texts, members, size, percent).select("k", "node", "copies"), "keys")
-    found = stored(_with_node(texts.join(classes.select("k"), "k", "left_semi"), size).dropDuplicates(["node"]), "linkable")
+    # the keys grow with the corpus, so the join is planned as it has to be on a large one
+    linkable = texts.join(classes.select("k").hint("merge"), "k", "left_semi")
+    found = stored(_with_node(linkable, size).dropDuplicates(["node"]), "linkable")
     clusters = components(_rare_matches(found, size, percent))
     bytes_of = found.select("node", F.octet_length("t").alias("bytes"))
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
