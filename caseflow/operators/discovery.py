@@ -16,6 +16,7 @@ from caseflow.functions.exprs import arrow_join, edge_label, pct, rnd
 from caseflow.functions.frames import side_by_side, with_totals
 from caseflow.functions.ranking import global_rank
 from caseflow.operators.sequence import CASE_KEY, case_context
+from caseflow.operators.traces import Traces
 
 
 def directly_follows(events: DataFrame, time: str = "event_time") -> DataFrame:
@@ -179,7 +180,7 @@ def heuristic_net_measures(loops: DataFrame, dfg: DataFrame) -> DataFrame:
     return loop_rows.unionByName(and_rows)
 
 
-def variant_counts(sequences: DataFrame) -> DataFrame:
+def variant_counts(traces: Traces) -> DataFrame:
     """Every trace variant with its case count, share of cases and frequency rank.
 
     Ties in count are broken by the variant compared element by element (a
@@ -187,8 +188,8 @@ def variant_counts(sequences: DataFrame) -> DataFrame:
     :func:`caseflow.functions.ranking.global_rank`), so millions of distinct
     variants never meet in one task.
     """
-    counts = sequences.groupBy("variant").agg(F.count(F.lit(1)).alias("count"))
-    total = sequences.agg(F.count(F.lit(1)).alias("_total"))
+    counts = traces.spelled(traces.counts()).select("variant", "count")
+    total = traces.cases.agg(F.count(F.lit(1)).alias("_total"))
     ranked = global_rank(counts, [F.desc("count"), F.asc("variant")], "rank")
     return with_totals(ranked, total).select(
         F.col("rank").cast("int").alias("rank"), "variant", "count", pct("count", "_total").alias("pct")
@@ -197,7 +198,7 @@ def variant_counts(sequences: DataFrame) -> DataFrame:
 
 def discovery_summary(
     events: DataFrame,
-    variants: DataFrame,
+    traces: Traces,
     counts: DataFrame,
     dfg: DataFrame,
     boundaries: DataFrame,
@@ -208,10 +209,8 @@ def discovery_summary(
         F.count_distinct(*CASE_KEY).alias("total_cases"),
         F.count_distinct("activity").alias("total_activities"),
     )
-    top_variant = variants.agg(
-        F.count(F.lit(1)).alias("total_variants"),
-        F.min_by(F.struct(arrow_join("variant").alias("s"), F.col("count").alias("n")), F.col("rank")).alias("_tv"),
-    )
+    n_variants = traces.cases.agg(F.count_distinct("trace").alias("total_variants"))
+    top_variant = traces.most_frequent(1).select(F.struct(arrow_join("variant").alias("s"), F.col("count").alias("n")).alias("_tv"))
     top_activity = counts.agg(
         F.min_by("activity", F.struct(-F.col("count"), F.col("activity"))).alias("top_activity")
     )
@@ -225,7 +224,7 @@ def discovery_summary(
         F.array_sort(F.collect_set(F.when(F.col("kind") == "start", F.col("activity")))).alias("start_activities"),
         F.array_sort(F.collect_set(F.when(F.col("kind") == "end", F.col("activity")))).alias("end_activities"),
     )
-    row = side_by_side(sizes, top_variant, top_activity, strongest, bounds)
+    row = side_by_side(sizes, n_variants, top_variant, top_activity, strongest, bounds)
     return row.select(
         "total_events",
         "total_cases",

@@ -1,46 +1,37 @@
 """Trace variants and conformance to the ideal path.
 
-Inputs are case traces from :func:`caseflow.operators.cases.case_sequences`.
-A variant is the exact activity list; grouping is on the array itself, never on
-a joined string.  Top-N lists are ``orderBy().limit()`` (a per-partition top-k
-merged once), per-group top-k is ``row_number() <= k`` (Spark limits each
-group before and after the shuffle), and the ideal path is a single row that is
-broadcast by construction.
+Inputs are hashed case traces from :func:`caseflow.operators.traces.case_traces`.
+A variant is the exact activity list.  Cases are counted and compared by the hash of
+their list, and the list itself is built only for the variants and cases that a report
+returns, so even a case with a large share of the log costs one small row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.exprs import arrow_join, hundredths, mean_of_hundredths, pct
 from caseflow.functions.frames import side_by_side, with_totals
 from caseflow.operators.sequence import CASE_KEY
+from caseflow.operators.traces import Traces, trace_of
 
 TOP_VARIANT_COLUMNS = [
     "rank", "variant", "variant_str", "count", "pct", "avg_cycle_mins", "is_happy_path", "step_count",
 ]
 
 
-def top_variants(sequences: DataFrame, top_n: int = 10, min_count: int = 5, terminal: str = "close") -> DataFrame:
+def top_variants(traces: Traces, top_n: int = 10, min_count: int = 5, terminal: str = "close") -> DataFrame:
     """The ``top_n`` most frequent variants with at least ``min_count`` cases.
 
     ``pct`` is over all cases, before rare variants are dropped; ``is_happy_path``
     holds when the variant ends in ``terminal``.
     """
-    per_variant = sequences.groupBy("variant").agg(
-        F.count(F.lit(1)).alias("count"),
-        mean_of_hundredths(hundredths("cycle_time_mins")).alias("avg_cycle_mins"),
-    )
-    total = sequences.agg(F.count(F.lit(1)).alias("_total"))
-    top = (
-        per_variant.where(F.col("count") >= F.lit(min_count))
-        .orderBy(F.desc("count"), F.asc("variant"))
-        .limit(top_n)
-    )
-    ranked = with_totals(top, total).withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("variant"))).cast("int")
-    )
+    cycle = mean_of_hundredths(hundredths("cycle_time_mins"))
+    ranked = with_totals(
+        traces.most_frequent(top_n, min_count=min_count, avg_cycle_mins=cycle), traces.cases.agg(F.count(F.lit(1)).alias("_total")))
     return ranked.select(
         "rank",
         "variant",
@@ -58,12 +49,13 @@ def ideal_path(top: DataFrame) -> DataFrame:
     return top.orderBy(F.desc("is_happy_path"), F.asc("rank")).limit(1)
 
 
-def ideal_vs_actual(sequences: DataFrame, ideal: DataFrame) -> DataFrame:
+def ideal_vs_actual(traces: Traces, ideal: DataFrame) -> DataFrame:
     """One row of exact conformance counts, or no row without an ideal path."""
-    ideal_one = ideal.select(F.col("variant").alias("_ideal"), F.col("variant_str").alias("ideal_path_str"))
-    matched = with_totals(sequences.select("variant"), ideal_one).agg(
+    ideal_one = ideal.select(
+        F.col("variant").alias("_ideal"), F.col("variant_str").alias("ideal_path_str"), trace_of("variant").alias("_trace"))
+    matched = with_totals(traces.cases.select("trace"), ideal_one.select("_trace")).agg(
         F.count(F.lit(1)).alias("_total"),
-        F.count_if(F.col("variant") == F.col("_ideal")).alias("ideal_count"),
+        F.count_if(F.col("trace") == F.col("_trace")).alias("ideal_count"),
     )
     return with_totals(ideal_one, matched).select(
         F.col("_ideal").alias("ideal_path"),
@@ -81,34 +73,28 @@ def deviation_patterns(top: DataFrame, ideal: DataFrame, top_n: int = 5) -> Data
     return others.orderBy("rank").limit(top_n).select("variant", "variant_str", "count", "pct", "avg_cycle_mins")
 
 
-def variant_breakdown(sequences: DataFrame, by: str = "priority", k: int = 3) -> DataFrame:
+def variant_breakdown(traces: Traces, by: str = "priority", k: int = 3) -> DataFrame:
     """The ``k`` most common variants within each non-null value of ``by``."""
-    counts = sequences.where(F.col(by).isNotNull()).groupBy(by, "variant").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(by).orderBy(F.desc("count"), F.asc("variant"))
-    group_total = counts.groupBy(by).agg(F.sum("count").alias("_group"))
-    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return top.join(group_total, by).select(
+    known = replace(traces, cases=traces.cases.where(F.col(by).isNotNull()))
+    group_total = known.cases.groupBy(by).agg(F.count(F.lit(1)).alias("_group"))
+    return known.most_frequent(k, by).join(group_total, by).select(
         by, "variant", arrow_join("variant").alias("variant_str"), "count",
         pct("count", "_group").alias("pct_of_group"),
     )
 
 
-def deviating_cases(sequences: DataFrame, ideal: DataFrame, top_n: int = 50) -> DataFrame:
+def deviating_cases(traces: Traces, ideal: DataFrame, top_n: int = 50) -> DataFrame:
     """The longest-running cases whose variant is not the ideal path; none without one."""
-    ideal_one = ideal.select(F.col("variant").alias("_ideal"))
-    off = with_totals(sequences, ideal_one).where(F.col("variant") != F.col("_ideal"))
-    return (
-        off.orderBy(F.desc_nulls_last("cycle_time_mins"), *[F.asc(c) for c in CASE_KEY])
-        .limit(top_n)
-        .select(*CASE_KEY, "variant", arrow_join("variant").alias("variant_str"), "cycle_time_mins", "priority",
-                "category")
-    )
+    off = with_totals(traces.cases, ideal.select(trace_of("variant").alias("_ideal"))).where(F.col("trace") != F.col("_ideal"))
+    longest = off.orderBy(F.desc_nulls_last("cycle_time_mins"), *[F.asc(c) for c in CASE_KEY]).limit(top_n)
+    return traces.spelled(longest.withColumn("example", F.struct(*CASE_KEY))).select(
+        *CASE_KEY, "variant", arrow_join("variant").alias("variant_str"), "cycle_time_mins", "priority", "category")
 
 
-def variant_summary(sequences: DataFrame, top: DataFrame, conformance: DataFrame) -> DataFrame:
+def variant_summary(traces: Traces, top: DataFrame, conformance: DataFrame) -> DataFrame:
     """One row: totals, ideal path and deviations, most complex and slowest top variant."""
-    totals = sequences.agg(
-        F.count(F.lit(1)).alias("total_cases"), F.count_distinct("variant").alias("total_variants")
+    totals = traces.cases.agg(
+        F.count(F.lit(1)).alias("total_cases"), F.count_distinct("trace").alias("total_variants")
     )
     best = top.agg(
         F.min_by(F.struct(F.col("variant_str").alias("s"), F.col("step_count").alias("n")),

@@ -9,11 +9,15 @@ clean log with waits and cycle times, as the event-log load writes it).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.frames import side_by_side
 from caseflow.operators import approx, bottlenecks, cases, discovery, kpis, variants
 from caseflow.operators.sequence import with_wait_and_cycle
+from caseflow.operators.traces import Traces, case_traces
 from caseflow.session import materialize, use_utc
 from caseflow.sources.event_log import PAYLOAD, clean_event_log, validate_event_log
 from caseflow.sources.landing import read_table
@@ -161,14 +165,14 @@ def run_heuristic_net_measures(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def run_variant_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.variant_counts(cases.case_sequences(clean_log(spark, landing_dir, ())))
+    return discovery.variant_counts(_traces(spark, landing_dir, ()))
 
 
 def run_discovery_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     clean = materialize(clean_log(spark, landing_dir, ()))
     return discovery.discovery_summary(
         clean,
-        discovery.variant_counts(cases.case_sequences(clean)),
+        case_traces(clean),
         discovery.activity_counts(clean),
         discovery.directly_follows(clean),
         discovery.boundary_activities(clean),
@@ -180,41 +184,71 @@ def run_discovery_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_top_variants(spark: SparkSession, landing_dir: str, top_n: int = 10, min_count: int = 5,
                      terminal: str = TERMINAL) -> DataFrame:
-    return variants.top_variants(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)), top_n, min_count, terminal)
+    return variants.top_variants(_traces(spark, landing_dir, ()), top_n, min_count, terminal)
+
+
+def _traces(spark: SparkSession, landing_dir: str, keep=ATTRS) -> Traces:
+    """Hashed traces; the clean log and the case rows are stored once, because reports read both several times."""
+    traces = case_traces(materialize(clean_log(spark, landing_dir, keep)))
+    return replace(traces, cases=materialize(traces.cases))
 
 
-def _seqs_and_ideal(spark: SparkSession, landing_dir: str, terminal: str = TERMINAL):
-    seqs = materialize(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)))
-    top = variants.top_variants(seqs, 10, 5, terminal)
-    return seqs, top, variants.ideal_path(top)
+def _traces_and_ideal(spark: SparkSession, landing_dir: str, terminal: str = TERMINAL):
+    traces = _traces(spark, landing_dir)
+    top = materialize(variants.top_variants(traces, 10, 5, terminal))
+    return traces, top, variants.ideal_path(top)
 
 
 def run_ideal_path(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _seqs_and_ideal(spark, landing_dir)[2]
+    return _traces_and_ideal(spark, landing_dir)[2]
 
 
 def run_ideal_vs_actual(spark: SparkSession, landing_dir: str) -> DataFrame:
-    seqs, _, ideal = _seqs_and_ideal(spark, landing_dir)
-    return variants.ideal_vs_actual(seqs, ideal)
+    traces, _, ideal = _traces_and_ideal(spark, landing_dir)
+    return variants.ideal_vs_actual(traces, ideal)
 
 
 def run_deviation_patterns(spark: SparkSession, landing_dir: str, top_n: int = 5) -> DataFrame:
-    _, top, ideal = _seqs_and_ideal(spark, landing_dir)
+    _, top, ideal = _traces_and_ideal(spark, landing_dir)
     return variants.deviation_patterns(top, ideal, top_n)
 
 
 def run_variant_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return variants.variant_breakdown(cases.case_sequences(clean_log(spark, landing_dir, ATTRS)), "priority", 3)
+    return variants.variant_breakdown(_traces(spark, landing_dir), "priority", 3)
 
 
 def run_deviating_cases(spark: SparkSession, landing_dir: str, top_n: int = 50) -> DataFrame:
-    seqs, _, ideal = _seqs_and_ideal(spark, landing_dir)
-    return variants.deviating_cases(seqs, ideal, top_n)
+    traces, _, ideal = _traces_and_ideal(spark, landing_dir)
+    return variants.deviating_cases(traces, ideal, top_n)
 
 
 def run_variant_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    seqs, top, ideal = _seqs_and_ideal(spark, landing_dir)
-    return variants.variant_summary(seqs, top, variants.ideal_vs_actual(seqs, ideal))
+    traces, top, ideal = _traces_and_ideal(spark, landing_dir)
+    return variants.variant_summary(traces, top, variants.ideal_vs_actual(traces, ideal))
+
+
+def slice_event_reports(spark: SparkSession, landing_dir: str, source: str | None = "itsm", priority: str | None = "High",
+                        category: str | None = "all") -> DataFrame:
+    """The event-log dashboard of one slice in one row: sizes, ideal path, slowest activity and hand-off, rework, strongest edge.
+
+    Only the rows of the slice count, and a case is made of its kept rows; waits are measured in the whole log.
+    """
+    clean = materialize(clean_log(spark, landing_dir, ATTRS))
+    kept = materialize(cases.slice_log(clean, source, priority, category))
+    traces = case_traces(kept)
+    traces = replace(traces, cases=materialize(traces.cases))
+    ideal = variants.ideal_path(materialize(variants.top_variants(traces, 10, 5, TERMINAL)))
+    summary = discovery.discovery_summary(
+        kept, traces, discovery.activity_counts(kept), discovery.directly_follows(kept), discovery.boundary_activities(kept))
+    waits = bottlenecks.activity_wait_times(cases.slice_log(timed_events(clean), source, priority, category))
+    return side_by_side(
+        summary.select("total_events", "total_cases", "total_variants", "strongest_edge", "strongest_edge_count"),
+        variants.ideal_vs_actual(traces, ideal).select("ideal_path_str", "ideal_count", "ideal_pct"),
+        bottlenecks.bottleneck_report(waits, bottlenecks.slow_transitions(kept), bottlenecks.rework_summary(kept)),
+    ).select(
+        "total_events", "total_cases", "total_variants", "ideal_path_str", "ideal_count", "ideal_pct", "top_bottleneck_activity",
+        "top_bottleneck_wait_mins", "slowest_transition", "slowest_transition_mins", "total_rework_cases", "rework_rate",
+        "strongest_edge", "strongest_edge_count")
 
 
 # Calendar views and listings

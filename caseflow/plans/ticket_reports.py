@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import bottlenecks, cases, kpis, reports, variants
+from caseflow.operators.traces import case_traces
 from caseflow.session import materialize, use_utc
 from caseflow.sources.landing import read_table
 from caseflow.sources.tickets import (
@@ -88,8 +89,8 @@ def run_kpi_report(spark: SparkSession, landing_dir: str, source: str | None = N
 def run_overview_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     rows = ticket_rows(spark, landing_dir, shared=True)
     events = tickets_to_events(rows)
-    seqs = cases.case_sequences(events, time="timestamp")
-    top = variants.top_variants(seqs, 10, 5, kpis.TICKET_TERMINAL)
+    traces = case_traces(events, time="timestamp")
+    top = variants.top_variants(traces, 10, 5, kpis.TICKET_TERMINAL)
     waits = bottlenecks.activity_wait_times(events)
     return reports.overview_summary(kpis.kpi_report(events, tickets_to_cases(rows)), top, waits)
 

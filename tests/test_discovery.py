@@ -1,9 +1,15 @@
 """Discovery, rework and variant reports on six hand-made traces, and their laws."""
 
+import datetime as dt
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators import bottlenecks, cases, discovery, variants
+from caseflow.operators.traces import case_traces, trace_of
+from caseflow.plans import event_reports
 from caseflow.sources.event_log import clean_event_log
 
 from fixtures import loop_log
@@ -53,8 +59,8 @@ def test_process_graph(log):
 
 
 def test_variant_counts(log):
-    seqs = cases.case_sequences(log)
-    vc = discovery.variant_counts(seqs).orderBy("rank").collect()
+    traces = case_traces(log)
+    vc = discovery.variant_counts(traces).orderBy("rank").collect()
     assert [(r["rank"], "".join(r["variant"]), r["count"]) for r in vc] == [
         (1, "abcd", 2), (2, "a", 1), (3, "abbd", 1), (4, "abcbd", 1), (5, "acbd", 1)]
     assert vc[0]["pct"] == 33.33
@@ -70,25 +76,25 @@ def test_rework(log):
 
 
 def test_no_ideal_path_without_frequent_variants(log):
-    seqs = cases.case_sequences(log)
-    top = variants.top_variants(seqs, min_count=5, terminal="d")
+    traces = case_traces(log)
+    top = variants.top_variants(traces, min_count=5, terminal="d")
     ideal = variants.ideal_path(top)
     assert top.count() == 0 and ideal.count() == 0
-    assert variants.ideal_vs_actual(seqs, ideal).count() == 0
-    assert variants.deviating_cases(seqs, ideal).count() == 0
-    summary = variants.variant_summary(seqs, top, variants.ideal_vs_actual(seqs, ideal)).first()
+    assert variants.ideal_vs_actual(traces, ideal).count() == 0
+    assert variants.deviating_cases(traces, ideal).count() == 0
+    summary = variants.variant_summary(traces, top, variants.ideal_vs_actual(traces, ideal)).first()
     assert summary["total_cases"] == 6 and summary["total_variants"] == 5
     assert summary["happy_path_str"] is None and summary["deviation_count"] is None
 
 
 def test_ideal_path_with_min_count_one(log):
-    seqs = cases.case_sequences(log)
-    top = variants.top_variants(seqs, min_count=1, terminal="d")
+    traces = case_traces(log)
+    top = variants.top_variants(traces, min_count=1, terminal="d")
     ideal = variants.ideal_path(top)
     assert "".join(ideal.first()["variant"]) == "abcd"
-    conf = variants.ideal_vs_actual(seqs, ideal).first()
+    conf = variants.ideal_vs_actual(traces, ideal).first()
     assert (conf["ideal_count"], conf["deviation_count"]) == (2, 4)
-    assert variants.deviating_cases(seqs, ideal).count() == 4
+    assert variants.deviating_cases(traces, ideal).count() == 4
     assert [r["variant_str"] for r in variants.deviation_patterns(top, ideal).collect()] == [
         "a", "a → b → b → d", "a → b → c → b → d", "a → c → b → d"]
 
@@ -104,3 +110,38 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, log):
 def test_clean_log_is_idempotent(spark, log):
     again = clean_event_log(log.withColumnRenamed("seq", "event_id"))
     assert sorted(again.collect()) == sorted(log.collect())
+
+
+def test_equal_hashes_mean_equal_traces(spark):
+    """Invented cases whose events are spread over hours in different ways; two of them are long."""
+    rng = random.Random(4)
+    rows, lists = [], {}
+    for case in range(120):
+        acts = [rng.choice("abc") for _ in range(rng.choice([1, 2, 3, 3, 4]))] if case > 1 else ["a", "b"] * 400
+        lists[f"c{case}"] = tuple(acts)
+        at = dt.datetime(2024, 1, 1)
+        for i, a in enumerate(acts):
+            at += dt.timedelta(minutes=rng.choice([0, 7, 90, 5000]))
+            rows.append(("s", f"c{case}", a, at, i))
+    events = spark.createDataFrame(rows, "source string, case_id string, activity string, event_time timestamp, seq int").repartition(6)
+    traces = case_traces(events)
+    by_hash = {}
+    for r in traces.cases.collect():
+        by_hash.setdefault(tuple(r["trace"]), set()).add(lists[r["case_id"]])
+    assert all(len(v) == 1 for v in by_hash.values()) and len(by_hash) == len(set(lists.values()))
+    spelled = cases.case_sequences(events).select("case_id", trace_of("variant").alias("again"))
+    assert traces.cases.join(spelled, "case_id").where("trace <> again").isEmpty()
+    assert {tuple(r["variant"]): r["count"] for r in discovery.variant_counts(traces).collect()} == Counter(lists.values())
+
+
+def test_slice_report_equals_its_own_reports(spark, sf0001):
+    whole = event_reports.slice_event_reports(spark, sf0001, None, None, None).first()
+    summary, conformance, waits = (
+        f(spark, sf0001).first() for f in
+        (event_reports.run_discovery_summary, event_reports.run_ideal_vs_actual, event_reports.run_bottleneck_report))
+    for row in (summary, conformance, waits):
+        for name in set(row.asDict()) & set(whole.asDict()):
+            assert row[name] == whole[name]
+    nothing = event_reports.slice_event_reports(spark, sf0001, "nowhere").first().asDict()
+    zero = {"total_events", "total_cases", "total_variants", "total_rework_cases", "rework_rate"}
+    assert {k for k, v in nothing.items() if v == 0} == zero and {v for k, v in nothing.items() if k not in zero} == {None}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import bottlenecks, cases, discovery, kpis, variants
 from caseflow.operators.features import case_features
+from caseflow.operators.traces import case_traces
 from caseflow.sources.tickets import clean_ticket_rows, latest_ticket_rows, tickets_to_cases, tickets_to_events
 
 from fixtures import twelve_tickets
@@ -91,19 +92,19 @@ def test_daily_trend(ticket_log):
 
 def test_variants_and_conformance(ticket_log):
     events, _ = ticket_log
-    seqs = cases.case_sequences(events, time="timestamp").cache()
+    traces = case_traces(events, time="timestamp")
     assert discovery.directly_follows(events, time="timestamp").count() == 7
-    assert discovery.variant_counts(seqs).count() == 6
-    top = variants.top_variants(seqs, terminal="ticket resolved")
+    assert discovery.variant_counts(traces).count() == 6
+    top = variants.top_variants(traces, terminal="ticket resolved")
     rows = top.collect()
     assert len(rows) == 1
     assert (rows[0]["variant_str"], rows[0]["count"], rows[0]["pct"], rows[0]["avg_cycle_mins"]) == (
         "ticket opened → ticket resolved", 5, 45.45, 1776.0)
     ideal = variants.ideal_path(top)
-    conf = one(variants.ideal_vs_actual(seqs, ideal))
+    conf = one(variants.ideal_vs_actual(traces, ideal))
     assert (conf["ideal_count"], conf["deviation_count"], conf["deviation_pct"]) == (5, 6, 54.55)
     assert variants.deviation_patterns(top, ideal).count() == 0
-    dev = [r["case_id"] for r in variants.deviating_cases(seqs, ideal).collect()]
+    dev = [r["case_id"] for r in variants.deviating_cases(traces, ideal).collect()]
     assert dev == ["T06", "T09", "T10", "T11", "T07", "T08"]
 
 
