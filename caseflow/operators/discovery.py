@@ -189,8 +189,8 @@ def variant_counts(traces: Traces) -> DataFrame:
     variants never meet in one task.
     """
     counts = traces.spelled(traces.counts()).select("variant", "count")
-    total = traces.cases.agg(F.count(F.lit(1)).alias("_total"))
     ranked = global_rank(counts, [F.desc("count"), F.asc("variant")], "rank")
+    total = ranked.agg(F.sum("count").alias("_total"))
     return with_totals(ranked, total).select(
         F.col("rank").cast("int").alias("rank"), "variant", "count", pct("count", "_total").alias("pct")
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.exprs import strip_blanks, utc_hour, utc_month, utc_weekday
+from caseflow.functions.exprs import rnd, strip_blanks, utc_hour, utc_month, utc_weekday
 from caseflow.functions.frames import with_totals
 from caseflow.functions.ranking import global_rank
 from caseflow.operators.sequence import CASE_KEY
@@ -37,8 +37,8 @@ DEFAULT_HOUR, DEFAULT_WEEKDAY, DEFAULT_WEEKEND, DEFAULT_MONTH = 9, 0, 0, 1
 ENCODED = {"category": "category", "team": "resource"}  # encoded feature -> source column
 
 
-def case_features(events: DataFrame, case_table: DataFrame, time: str = "timestamp") -> DataFrame:
-    """Cases with positive resolution hours joined with their event aggregates.
+def case_features(events: DataFrame, case_table: DataFrame, time: str = "timestamp", with_hours: bool = True) -> DataFrame:
+    """Cases joined with their event aggregates; only those with positive resolution hours, unless ``with_hours`` is false.
 
     Per case: ``avg_wait_mins`` (mean of non-null waits, zeros included, exact
     over hundredths), ``resource`` (most frequent non-null, ties to the lowest
@@ -50,7 +50,8 @@ def case_features(events: DataFrame, case_table: DataFrame, time: str = "timesta
         F.mode("resource", deterministic=True).alias("resource"),
         F.min(time).alias("first_event_time"),
     )
-    cases = case_table.where(F.col("resolution_time_hrs") > 0).select(
+    cases = case_table.where(F.col("resolution_time_hrs") > 0) if with_hours else case_table
+    cases = cases.select(
         *CASE_KEY, "category", "priority", "escalated", "event_count", "cycle_time_mins", "resolution_time_hrs"
     )
     return cases.join(per_case, CASE_KEY, "inner")
@@ -192,3 +193,32 @@ def class_weights(train: DataFrame) -> DataFrame:
         F.when(F.col("positives") == 0, F.lit(1.0))
         .otherwise(F.col("negatives").cast("double") / F.col("positives")).alias("pos_weight"),
     )
+
+
+def feature_profile(matrix: DataFrame) -> DataFrame:
+    """Count, mean, spread, quartiles and extremes of each feature and target, one row per column.
+
+    Quartiles are exact.  All values are ranked together in one distributed sort, and only the
+    two values around each quartile are looked up.
+    """
+    names = [*FEATURES, *TARGETS]
+    values = matrix.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(names)])))
+    stats = values.groupBy("i").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    # 13 rows at most, whatever the number of cases
+    stats = stats.withColumn("_before", F.coalesce(
+        F.sum("count").over(Window.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    place = F.explode(F.array(*[F.struct(F.lit(q).alias("q"), (F.lit(p) * (F.col("count") - 1)).alias("at")) for q, p in quartiles.items()]))
+    wanted = stats.select("i", "_before", place.alias("w")).select(
+        "i", "w.q", F.explode(F.array(
+            F.struct((F.floor("w.at") + F.col("_before") + 1).alias("_rank"), (1 - F.col("w.at") + F.floor("w.at")).alias("share")),
+            F.struct((F.floor("w.at") + F.col("_before") + 2).alias("_rank"), (F.col("w.at") - F.floor("w.at")).alias("share")))).alias("s"))
+    wanted = wanted.select("i", "q", "s.*").where("share > 0")
+    ranked = global_rank(values, [F.col("i"), F.col("v")], "_rank")
+    found = ranked.drop("i").join(F.broadcast(wanted), "_rank").groupBy("i").pivot("q", list(quartiles)).agg(F.sum(F.col("v") * F.col("share")))
+    columns = values.sparkSession.createDataFrame([(i, c, 2 if c in FEATURES else 3) for i, c in enumerate(names)], "i int, column_name string, digits int")
+    figures = ["mean", "std", "min", "p25", "p50", "p75", "max"]
+    rounded = [F.when(F.col("digits") == 2, rnd(c, 2)).otherwise(rnd(c, 3)).alias(c) for c in figures]
+    return columns.join(stats, "i", "left").join(found, "i", "left").select("column_name", F.coalesce("count", F.lit(0)).alias("count"), *rounded)

@@ -165,7 +165,7 @@ def run_heuristic_net_measures(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def run_variant_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return discovery.variant_counts(_traces(spark, landing_dir, ()))
+    return discovery.variant_counts(case_traces(materialize(clean_log(spark, landing_dir, ()))))
 
 
 def run_discovery_summary(spark: SparkSession, landing_dir: str) -> DataFrame:

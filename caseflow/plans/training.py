@@ -126,8 +126,30 @@ def train_models(spark: SparkSession, landing_dir: str, n_trees: int = mx.N_TREE
             "constant_sla": constant, "n_trees": n_trees, "test_share": test_share, "seed": seed}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").parquet(
         f"{root}/meta")
+    found = load_models(spark, root)
+    report = _evaluate(found, data)
+    report.select(
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("trained_at"),
+        F.lit(json.dumps({**asdict(part), "sla_hrs": sla_hrs})).alias("filters"),
+        "*",
+    ).coalesce(1).write.mode("append").parquet(f"{root}/history")
     data.unpersist()
-    return load_models(spark, root)
+    return found
+
+
+def _evaluate(m: TrainedModels, data: DataFrame) -> DataFrame:
+    """Test metrics of both models on split data, one row per model."""
+    reg = mx.regression_metrics(mx.delay_predictions(m.delay, data.where(F.col("split") == "test")),
+                                _sizes(data, "split")).first()
+    risk = mx.predict_sla_risk(mx.breach_probability(m.sla, data.where(F.col("split_sla") == "test")))
+    cls = mx.classification_metrics(risk, mx.auc(risk), data, _sizes(data, "split_sla")).first()
+    rows = [
+        ("delay", reg["n_train"], reg["n_test"], reg["mae_hrs"], reg["rmse_hrs"], reg["r2_log"], None, None, None, None),
+        ("sla", cls["n_train"], cls["n_test"], None, None, None, cls["auc"], cls["precision"], cls["recall"], cls["f1"]),
+    ]
+    schema = ("model string, n_train bigint, n_test bigint, mae_hrs double, rmse_hrs double, r2_log double, "
+              "auc double, precision double, recall double, f1 double")
+    return data.sparkSession.createDataFrame(rows, schema)
 
 
 def load_models(spark: SparkSession, root: str) -> TrainedModels:
@@ -243,41 +265,27 @@ def train_prediction_models(spark: SparkSession, landing_dir: str, source: str |
     Models already saved for the same tickets and settings are reused; only a real fit is added to the history.
     """
     part = Slice(source, priority, category)
-    root = _model_root(spark, landing_dir, n_trees, TEST_SHARE, SEED, sla_hrs, astuple(part))
-    fitted = not _exists(spark, f"{root}/meta")
     m = trained_models(spark, landing_dir, n_trees, sla_hrs=sla_hrs, part=part)
-    data = _split(spark, landing_dir, part, sla_hrs)
-    reg = mx.regression_metrics(mx.delay_predictions(m.delay, data.where(F.col("split") == "test")),
-                                _sizes(data, "split")).first()
-    risk = mx.predict_sla_risk(mx.breach_probability(m.sla, data.where(F.col("split_sla") == "test")))
-    cls = mx.classification_metrics(risk, mx.auc(risk), data, _sizes(data, "split_sla")).first()
-    rows = [
-        ("delay", reg["n_train"], reg["n_test"], reg["mae_hrs"], reg["rmse_hrs"], reg["r2_log"], None, None, None, None),
-        ("sla", cls["n_train"], cls["n_test"], None, None, None, cls["auc"], cls["precision"], cls["recall"], cls["f1"]),
-    ]
-    schema = ("model string, n_train bigint, n_test bigint, mae_hrs double, rmse_hrs double, r2_log double, "
-              "auc double, precision double, recall double, f1 double")
-    out = spark.createDataFrame(rows, schema)
-    if not fitted:
-        return out
-    history = out.select(
-        F.lit(dt.datetime.now(dt.timezone.utc)).alias("trained_at"),
-        F.lit(json.dumps({**asdict(part), "sla_hrs": sla_hrs})).alias("filters"),
-        "*",
-    )
-    history.coalesce(1).write.mode("append").parquet(f"{m.root}/history")
-    return out
+    return _evaluate(m, _split(spark, landing_dir, part, sla_hrs))
+
+
+def train_models_on_slice(spark: SparkSession, landing_dir: str, source: str | None = None, priority: str | None = "High",
+                          category: str | None = None, sla_hrs: float = fx.SLA_HOURS, n_trees: int = mx.N_TREES) -> DataFrame:
+    """Models of one slice, kept apart from those of other slices: the slice, its feature rows and the test metrics."""
+    report = train_prediction_models(spark, landing_dir, source, priority, category, sla_hrs, n_trees)
+    named = [F.lit(v).cast("string").alias(n) for n, v in (("source", source), ("priority", priority), ("category", category))]
+    return report.select("model", *named, (F.col("n_train") + F.col("n_test")).alias("feature_rows"), *report.columns[1:])
 
 
-def score_requests(m: TrainedModels, requests: DataFrame) -> DataFrame:
-    """Predicted hours with band and SLA risk for scoring requests, with the training encoders."""
+def score_requests(m: TrainedModels, requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Predicted hours with band and SLA risk for scoring requests, with the training encoders; ``keep`` names the columns to return."""
     rows = requests.select(
-        "request_id", "category", "priority", "resource", "escalated", "event_count", "cycle_time_mins",
+        *[c for c in keep if c not in ("category", "priority", "opened_at")], "category", "priority", "resource", "escalated", "event_count", "cycle_time_mins",
         "wait_time_mins", "opened_at",
     )
     enc = fx.encode_features(rows, m.encodings, F.lit(m.cycle_median), time="opened_at", wait="wait_time_mins")
     feats = enc.select(
-        "request_id", "priority_encoded", "category_encoded", "team_encoded", "escalated_int",
+        *keep, "priority_encoded", "category_encoded", "team_encoded", "escalated_int",
         F.col("_event_count").alias("event_count"), F.col("_cycle_time_mins").cast("double").alias("cycle_time_mins"),
         F.col("wait_time_mins_f").cast("double").alias("wait_time_mins"), "hour_of_day", "day_of_week", "is_weekend",
         "month",
@@ -287,7 +295,7 @@ def score_requests(m: TrainedModels, requests: DataFrame) -> DataFrame:
     p = F.greatest(F.expm1("_log_pred"), F.lit(0.0))
     band = F.lit(float(m.mae_hrs)) if m.mae_hrs is not None else p * F.lit(0.3)
     return risk.select(
-        "request_id",
+        *keep,
         rnd(p, 1).alias("predicted_hours"),
         rnd(p / F.lit(24.0), 1).alias("predicted_days"),
         rnd(F.greatest(p - band, F.lit(0.0)), 1).alias("confidence_band_low"),
@@ -300,3 +308,19 @@ def score_scoring_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
     use_utc(spark)
     m = trained_models(spark, landing_dir)
     return score_requests(m, read_table(spark, landing_dir, "scoring_requests"))
+
+
+def score_open_tickets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every ticket without a resolution event, with its predicted hours and its risk of breaching the SLA."""
+    m = trained_models(spark, landing_dir)
+    rows = ticket_rows(spark, landing_dir, shared=True)
+    still_open = tickets_to_cases(rows, with_resolved=True).where(~F.col("resolved"))
+    feats = fx.case_features(tickets_to_events(rows), still_open, with_hours=False)
+    requests = feats.withColumnsRenamed({"avg_wait_mins": "wait_time_mins", "first_event_time": "opened_at"})
+    kept = ("case_id", "priority", "category", "opened_at")
+    return score_requests(m, requests, kept).select(*kept, "predicted_hours", "risk_score", "risk_band", "will_breach")
+
+
+def feature_matrix_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Count, mean, spread, quartiles and extremes of every model feature and target."""
+    return fx.feature_profile(feature_inputs(spark, landing_dir)[2])

@@ -117,3 +117,21 @@ def test_small_models_beat_constant_predictors(spark, matrix):
         assert abs(sum(r["importance"] for r in values) - 1.0) < 0.001
         assert sorted(r["rank"] for r in values) == list(range(1, 12))
         assert sum(r["top_factor"] for r in values) == 3
+
+
+def test_one_flat_round_does_not_end_training():
+    losses = [0.9, 0.8, 0.8, 0.7, 0.75, 0.6, *[0.65] * 40, 0.1]
+    assert mx.best_length(losses, len(losses), patience=30) == 6
+    assert mx.best_length(losses[:4], 4, patience=30) == 4
+    assert mx.best_length([], 7) == 7
+
+
+def test_profile_equals_pandas(spark, matrix):
+    found = {r["column_name"]: r.asDict() for r in fx.feature_profile(matrix).collect()}
+    want = matrix.toPandas()[[*fx.FEATURES, *fx.TARGETS]].astype(float).describe()
+    assert list(found) and set(found) == set(want.columns)
+    for name, row in found.items():
+        for theirs, ours in {"count": "count", "mean": "mean", "std": "std", "min": "min", "25%": "p25", "50%": "p50", "75%": "p75", "max": "max"}.items():
+            assert row[ours] == pytest.approx(want[name][theirs], abs=0.0051)
+    empty = fx.feature_profile(matrix.limit(0)).collect()
+    assert len(empty) == 13 and all(r["count"] == 0 and r["mean"] is None and r["p50"] is None for r in empty)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.plans import report_tables, training
+from caseflow.plans.ticket_reports import ticket_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,21 @@ def test_history_grows_only_with_a_fit(spark, landing):
     assert spark.read.parquet(f"{m.root}/history").count() == 2
 
 
+def test_every_fit_is_in_the_history(spark, landing):
+    m = training.trained_models(spark, landing, n_trees=2, part=training.Slice(category="HR"))
+    assert spark.read.parquet(f"{m.root}/history").select("model").distinct().count() == 2
+
+
+def test_open_tickets_are_scored(spark, landing, monkeypatch):
+    small = training.trained_models(spark, landing, n_trees=2)
+    monkeypatch.setattr(training, "trained_models", lambda *a, **k: small)
+    rows = ticket_rows(spark, landing)
+    open_ids = {r["case_id"] for r in rows.where("resolved_at is null").collect()}
+    scored = training.score_open_tickets(spark, landing).collect()
+    assert open_ids and {r["case_id"] for r in scored} == open_ids and len(scored) == len(open_ids)
+    assert all(r["predicted_hours"] >= 0 and r["risk_band"] in ("High", "Medium", "Low") and r["opened_at"] for r in scored)
+
+
 def test_a_slice_that_is_not_stored_raises(spark):
     root = tempfile.mkdtemp(prefix="caseflow-slices-test-")
     spark.createDataFrame([("itsm", "open", 1.0)], "source string, activity string, wait double").write.partitionBy(
