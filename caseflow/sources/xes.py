@@ -34,15 +34,17 @@ def parse_iso_utc(c: Column) -> Column:
     )
 
 
-def flatten_traces(traces: DataFrame, source: str = XES_SOURCE) -> DataFrame:
+def flatten_traces(traces: DataFrame, source: str = XES_SOURCE, **more: Column) -> DataFrame:
     """One row per event with case id, activity (stripped, lower-case), UTC time,
-    resource (``unknown`` if absent), lifecycle, trace number and 0-based position.
+    resource (``unknown`` if absent), lifecycle, trace number and 0-based position,
+    and ``more`` columns of its trace.
 
     Rows lacking a case id, an activity or a parseable time are dropped.
     """
     exploded = traces.select(
         F.col("trace_no"),
         attr(F.col("trace_attrs"), "concept:name").alias("case_id"),
+        *[c.alias(name) for name, c in more.items()],
         F.posexplode("events").alias("event_pos", "e"),
     )
     flat = exploded.select(
@@ -54,17 +56,24 @@ def flatten_traces(traces: DataFrame, source: str = XES_SOURCE) -> DataFrame:
         attr(F.col("e.strings"), "lifecycle:transition").alias("lifecycle"),
         F.col("trace_no").cast("long").alias("trace_no"),
         F.col("event_pos").cast("int").alias("event_pos"),
+        *more,
     )
     return flat.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def dedupe_flat_events(flat: DataFrame) -> DataFrame:
-    """One row per (case, activity, timestamp): the lowest (trace_no, event_pos) wins."""
+def trace_attributes(kv_list: Column) -> Column:
+    """A trace's attributes other than its case id, with ``case:`` before their keys, sorted by key."""
+    others = F.filter(kv_list, lambda a: a["key"] != F.lit("concept:name"))
+    return F.array_sort(F.transform(others, lambda a: F.named_struct(
+        F.lit("key"), F.concat(F.lit("case:"), a["key"]), F.lit("value"), a["value"])))
+
+
+def dedupe_flat_events(flat: DataFrame, order: tuple[str, ...] = ("trace_no", "event_pos")) -> DataFrame:
+    """One row per (case, activity, timestamp): the first in the given order wins."""
     key = ["source", "case_id", "activity", "timestamp"]
-    kept = F.min(F.struct("trace_no", "event_pos", "resource", "lifecycle")).alias("k")
-    return flat.groupBy(*key).agg(kept).select(
-        *key, "k.resource", "k.lifecycle", "k.trace_no", "k.event_pos"
-    ).select(*FLAT_COLUMNS)
+    values = [*order, *[c for c in flat.columns if c not in (*key, *order)]]
+    kept = flat.groupBy(*key).agg(F.min(F.struct(*values)).alias("k"))
+    return kept.select(*key, "k.*").select(*flat.columns)
 
 
 def key_presence(traces: DataFrame) -> DataFrame:
