@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.exprs import rnd, strip_blanks, utc_hour, utc_month, utc_weekday
+from caseflow.functions.exprs import hundredths, rnd, strip_blanks, utc_hour, utc_month, utc_weekday
 from caseflow.functions.frames import with_totals
+from caseflow.functions.quantiles import exact_percentiles
 from caseflow.functions.ranking import global_rank
 from caseflow.operators.sequence import CASE_KEY
+from caseflow.session import materialize
 
 FEATURES = [
     "priority_encoded", "category_encoded", "team_encoded", "escalated_int", "event_count", "cycle_time_mins",
@@ -26,6 +28,11 @@ FEATURES = [
 ]
 TARGETS = ["log_resolution_hrs", "sla_breach"]
 SLA_HOURS = 48.0
+MAX_BROADCAST_BYTES = 32_000_000  # label codes up to this size are sent to every task
+
+# The split orders cases by a hash of HASH_BITS bits, counted in 2**RANGE_BITS ranges.
+HASH_BITS, RANGE_BITS = 52, 16
+ALL_ROWS = -1  # group of the plain split, beside the classes
 
 # Priority codes; any other value, or none, is coded 1.
 PRIORITY_CODES = {"Critical": 3, "High": 2, "Medium": 1, "Low": 0}
@@ -86,6 +93,9 @@ def encode_priority(c: Column) -> Column:
 def _encode(df: DataFrame, encodings: DataFrame, feature: str, col: str, out: str) -> DataFrame:
     codes = encodings.where(F.col("feature") == feature).select(F.col("value").alias(f"_{out}_v"),
                                                                 F.col("code").alias(f"_{out}_c"))
+    size = codes.agg(F.sum(F.octet_length(f"_{out}_v") + 16)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:  # a frequent label would otherwise gather its rows in one task
+        codes = F.broadcast(codes)
     joined = df.join(codes, _label(F.col(col)) == F.col(f"_{out}_v"), "left")
     return joined.withColumn(out, F.coalesce(F.col(f"_{out}_c"), F.lit(0)).cast("int")).drop(f"_{out}_v", f"_{out}_c")
 
@@ -128,8 +138,8 @@ def feature_matrix(features: DataFrame, encodings: DataFrame, cycle_median: Colu
     """
     base = features
     if cycle_median is None:
-        median = features.agg(F.median("cycle_time_mins").alias("_median"))
-        base = with_totals(features, median)
+        median = exact_percentiles(features.select(hundredths("cycle_time_mins").alias("_k")), "_k", [0.5], names=["_median"])
+        base = with_totals(features, median.select((F.col("_median") / 100.0).alias("_median")))
         cycle_median = F.col("_median")
     enc = encode_features(base, encodings, cycle_median)
     hrs = F.col("resolution_time_hrs")
@@ -148,40 +158,44 @@ def feature_matrix(features: DataFrame, encodings: DataFrame, cycle_median: Colu
     return out.dropna()
 
 
-def _uniform(seed: int) -> Column:
-    """A value in [0, 1) that depends only on the seed and the case key."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in CASE_KEY])
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
+def _test_limits(hashed: DataFrame, test_share: float) -> dict[int, int]:
+    """Per ``group``, the hash of row ``round(test_share * n)`` in hash order; groups without a test row are absent.
 
+    Counts per range of hashes tell in which range the row lies, so only that range is ordered.
+    """
+    ranges = hashed.groupBy("group", "range").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("group")
+    before = F.sum("n").over(group.orderBy("range")) - F.col("n")
+    place = F.round(F.sum("n").over(group) * F.lit(test_share)) - before
+    found = ranges.select("group", "range", "n", place.alias("place")).where("place > 0 and place <= n").drop("n")
+    # one row per group: all rows, and each class
+    inside = hashed.join(F.broadcast(found), ["group", "range"]).withColumn("_r", F.row_number().over(group.orderBy("hash")))
+    return {r["group"]: r["hash"] for r in inside.where("_r = place").select("group", "hash").collect()}
+
+
+def with_split(matrix: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """``matrix`` with ``split`` (plain) and ``split_sla`` (stratified by ``sla_breach``).
+
+    The first ``round(test_share * n)`` rows by a seeded hash of the case key -- of all rows
+    for ``split``, of each class for ``split_sla`` -- are ``test``.  Only the hash at which each test part ends is
+    looked up, so rows are neither sorted nor moved, and the assignment repeats exactly whatever their order or
+    partitioning.  ``matrix`` is read several times, so store it first.
+    """
+    own = F.pmod(F.xxhash64(F.lit(seed), *CASE_KEY), F.lit(1 << HASH_BITS))
+    groups = F.explode(F.array(F.lit(ALL_ROWS), "sla_breach")).alias("group")
+    hashed = matrix.select(groups, own.alias("hash")).withColumn("range", F.shiftright("hash", HASH_BITS - RANGE_BITS))
+    limits = _test_limits(hashed, test_share)
+    plain = own <= limits.pop(ALL_ROWS, -1)
+    by_class = F.lit(False)
+    for value, limit in limits.items():
+        by_class = by_class | ((F.col("sla_breach") == value) & (own <= limit))
+    return matrix.select("*", *[
+        F.when(chosen, "test").otherwise("train").alias(name) for name, chosen in (("split", plain), ("split_sla", by_class))])
 
-def train_test_split(matrix: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """``split`` (plain) and ``split_sla`` (stratified by ``sla_breach``) per case.
 
-    Rows are ordered by a seeded hash of the case key; the first
-    ``round(test_share * n)`` rows -- of all rows for ``split``, of each class
-    for ``split_sla`` -- are ``test``.  The ranking is distributed, and the
-    assignment repeats exactly whatever the row order or partitioning.
-    """
-    u = matrix.select(*CASE_KEY, "sla_breach", _uniform(seed).alias("_u"))
-    plain = global_rank(u, [F.col("_u"), *[F.col(c) for c in CASE_KEY]], "_rank")
-    n = u.agg(F.count(F.lit(1)).alias("_n"))
-    plain = with_totals(plain, n).withColumn(
-        "split", F.when(F.col("_rank") <= F.round(F.col("_n") * F.lit(test_share)), "test").otherwise("train")
-    )
-    strat = global_rank(plain, [F.col("sla_breach"), F.col("_u"), *[F.col(c) for c in CASE_KEY]], "_srank")
-    classes = u.groupBy("sla_breach").agg(F.count(F.lit(1)).alias("_class_n"))
-    offsets = classes.select(
-        "sla_breach", "_class_n",
-        F.coalesce(F.sum("_class_n").over(Window.orderBy("sla_breach").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_class_off"),
-    )
-    strat = strat.join(F.broadcast(offsets), "sla_breach")
-    return strat.select(
-        *CASE_KEY,
-        "split",
-        F.when(F.col("_srank") - F.col("_class_off") <= F.round(F.col("_class_n") * F.lit(test_share)), "test")
-        .otherwise("train").alias("split_sla"),
-    )
+def train_test_split(matrix: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """The case keys of ``matrix`` with their ``split`` and ``split_sla``, see :func:`with_split`."""
+    return with_split(materialize(matrix.select(*CASE_KEY, "sla_breach")), test_share, seed).drop("sla_breach")
 
 
 def class_weights(train: DataFrame) -> DataFrame:

@@ -65,16 +65,16 @@ def case_context(
 
     # Per-bucket summary straight from the input: a keyed aggregate, combined
     # map-side, so a hot case ships one partial row per bucket and task.
+    sums = [F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), F.count(F.lit(1)).alias("_bn")] if bounds else []
     if depth == 1:
-        tail = F.array(F.max_by("_item", F.struct(*order)))
+        buckets = staged.groupBy(*part).agg(F.array(F.max_by("_item", F.struct(*order))).alias("_tail"), *sums)
     else:
-        tail = F.reverse(F.slice(F.reverse(F.array_sort(F.collect_list("_item"))), 1, depth))
-    buckets = staged.groupBy(*part).agg(
-        F.min(time).alias("_bmin"),
-        F.max(time).alias("_bmax"),
-        F.count(F.lit(1)).alias("_bn"),
-        tail.alias("_tail"),
-    )
+        # only the last events of a bucket reach its list, and Spark drops the others before the shuffle
+        from_end = F.row_number().over(Window.partitionBy(*part).orderBy(*[c.desc() for c in order]))
+        buckets = staged.withColumn("_e", from_end).where(F.col("_e") <= depth).groupBy(*part).agg(
+            F.array_sort(F.collect_list("_item")).alias("_tail"))
+        if bounds:
+            buckets = buckets.join(staged.groupBy(*part).agg(*sums), part)
     wc = Window.partitionBy(*key).orderBy("_b")
     wc_all = Window.partitionBy(*key)
     ctx_cols = [F.flatten(F.collect_list("_tail").over(wc.rowsBetween(-depth, -1))).alias("_before")]

@@ -30,7 +30,7 @@ from caseflow.functions.exprs import rnd
 from caseflow.operators import models as mx
 from caseflow.operators.cases import slice_log
 from caseflow.plans.ticket_reports import ticket_rows
-from caseflow.session import shared_dir, use_utc
+from caseflow.session import materialize, shared_dir, use_utc
 from caseflow.sources.landing import read_table
 from caseflow.sources.tickets import tickets_to_cases, tickets_to_events
 
@@ -64,14 +64,14 @@ def feature_inputs(spark: SparkSession, landing_dir: str, part: Slice = Slice(),
     rows = ticket_rows(spark, landing_dir, shared=True)
     feats = fx.case_features(tickets_to_events(rows), tickets_to_cases(rows))
     feats = slice_log(feats, part.source, part.priority, part.category)
-    enc = fx.fit_label_encodings(feats)
+    enc = materialize(fx.fit_label_encodings(feats))
     matrix = fx.feature_matrix(feats, enc, sla_hrs=sla_hrs)
     return feats, enc, matrix
 
 
 def split_matrix(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The feature matrix with ``split`` and ``split_sla`` columns."""
-    return matrix.join(fx.train_test_split(matrix, test_share, seed), fx.CASE_KEY)
+    return fx.with_split(materialize(matrix), test_share, seed)
 
 
 def _data_signature(spark: SparkSession, landing_dir: str) -> list[str]:

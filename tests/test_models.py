@@ -37,6 +37,17 @@ def test_split_shares_and_determinism(matrix):
         assert abs(share - 0.2) <= 0.01
 
 
+def test_split_is_exact_and_neither_sorts_nor_moves_rows(matrix):
+    split = fx.with_split(matrix)
+    counts = {(r["sla_breach"], r["split_sla"]): r["count"] for r in split.groupBy("sla_breach", "split_sla").count().collect()}
+    assert counts == {(0, "test"): 480, (0, "train"): 1920, (1, "test"): 120, (1, "train"): 480}
+    assert split.where("split = 'test'").count() == 600
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    few = fx.with_split(matrix.orderBy("case_id").limit(8)).collect()  # two breaches and six others
+    assert sum(r["split"] == "test" for r in few) == 2 and sum(r["split_sla"] == "test" for r in few) == 1
+    assert fx.with_split(matrix.where("false")).count() == 0
+
+
 def test_class_weights(matrix):
     w = fx.class_weights(matrix).first()
     assert w["positives"] + w["negatives"] == 3000
