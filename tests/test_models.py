@@ -1,6 +1,9 @@
 """Split, weights, scoring and metrics: laws and exact values on fed predictions."""
 
+import tempfile
+
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
 from caseflow.operators import features as fx
@@ -137,6 +140,23 @@ def test_one_flat_round_does_not_end_training():
     assert mx.best_length([], 7) == 7
 
 
+def test_a_shortened_model_is_the_one_fitted_to_that_length(spark, matrix, monkeypatch):
+    fits = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows, params: fits.append(params[self.maxIter]) or fit(self, rows, params))
+    monkeypatch.setattr(mx, "PATIENCE", 2)
+    monkeypatch.setattr(mx, "best_length", lambda losses, trees: 4 if trees > 4 else trees)
+    shortened = mx.train_sla_model(matrix, 4.0, n_trees=9)
+    assert fits == [4, 9] and shortened.getNumTrees == 4
+    fitted = mx.train_sla_model(matrix, 4.0, n_trees=4)
+    shortened.write().overwrite().save(path := f"{tempfile.mkdtemp(prefix='caseflow-models-test-')}/sla")
+    for model in (shortened, GBTClassificationModel.load(path)):
+        assert [t.toDebugString.split("\n", 1)[1] for t in model.trees] == [t.toDebugString.split("\n", 1)[1] for t in fitted.trees]
+        assert model.treeWeights == fitted.treeWeights and model.featureImportances == fitted.featureImportances
+        a, b = (mx.breach_probability(m, matrix).select("case_id", "breach_probability") for m in (model, fitted))
+        assert a.exceptAll(b).count() == 0
+
+
 def test_profile_equals_pandas(spark, matrix):
     found = {r["column_name"]: r.asDict() for r in fx.feature_profile(matrix).collect()}
     want = matrix.toPandas()[[*fx.FEATURES, *fx.TARGETS]].astype(float).describe()
