@@ -57,3 +57,16 @@ def test_event_window_is_salted_by_time_bucket(spark):
     plan = case_context(make_log(spark), depth=1)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
     assert windows and all("_b" in line for line in windows)
+
+
+def test_events_are_shuffled_without_copies_of_their_columns(spark):
+    plan = case_context(make_log(spark), depth=1)._jdf.queryExecution().executedPlan().toString()
+    # what is sent to the window that numbers the events is made just below its exchange
+    sent = plan[plan.index("row_number"):plan.index("Scan ")]
+    assert "Exchange hashpartitioning" in sent and "struct(" not in sent.split("Exchange hashpartitioning")[1]
+
+
+def test_events_without_a_predecessor_have_none(spark):
+    log = make_log(spark)
+    firsts = case_context(log, depth=2).where("prev1 is null")
+    assert firsts.count() == log.select("source", "case_id").distinct().count() and firsts.where("prev2 is not null").count() == 0
