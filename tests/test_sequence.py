@@ -70,3 +70,9 @@ def test_events_without_a_predecessor_have_none(spark):
     log = make_log(spark)
     firsts = case_context(log, depth=2).where("prev1 is null")
     assert firsts.count() == log.select("source", "case_id").distinct().count() and firsts.where("prev2 is not null").count() == 0
+
+
+def test_context_without_bounds_equals_that_with_them(spark):
+    log = make_log(spark)
+    a, b = (case_context(log, depth=2, bounds=x).select(*log.columns, "prev1", "prev2") for x in (True, False))
+    assert a.count() == log.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
