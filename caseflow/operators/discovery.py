@@ -197,18 +197,18 @@ def variant_counts(traces: Traces) -> DataFrame:
 
 
 def discovery_summary(
-    events: DataFrame,
     traces: Traces,
     counts: DataFrame,
     dfg: DataFrame,
     boundaries: DataFrame,
 ) -> DataFrame:
     """One row: sizes, top variant, busiest activity, strongest edge, boundary sets."""
-    sizes = events.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct(*CASE_KEY).alias("total_cases"),
-        F.count_distinct("activity").alias("total_activities"),
+    # sizes come from the activities and the cases, so that the events are not shuffled again to count them
+    sizes = counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("total_events"),
+        F.count("activity").alias("total_activities"),
     )
+    n_cases = traces.cases.agg(F.count_if(F.col("source").isNotNull() & F.col("case_id").isNotNull()).alias("total_cases"))
     n_variants = traces.cases.agg(F.count_distinct("trace").alias("total_variants"))
     top_variant = traces.most_frequent(1).select(F.struct(arrow_join("variant").alias("s"), F.col("count").alias("n")).alias("_tv"))
     top_activity = counts.agg(
@@ -224,7 +224,7 @@ def discovery_summary(
         F.array_sort(F.collect_set(F.when(F.col("kind") == "start", F.col("activity")))).alias("start_activities"),
         F.array_sort(F.collect_set(F.when(F.col("kind") == "end", F.col("activity")))).alias("end_activities"),
     )
-    row = side_by_side(sizes, n_variants, top_variant, top_activity, strongest, bounds)
+    row = side_by_side(sizes, n_cases, n_variants, top_variant, top_activity, strongest, bounds)
     return row.select(
         "total_events",
         "total_cases",

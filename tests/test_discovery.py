@@ -145,3 +145,13 @@ def test_slice_report_equals_its_own_reports(spark, sf0001):
     nothing = event_reports.slice_event_reports(spark, sf0001, "nowhere").first().asDict()
     zero = {"total_events", "total_cases", "total_variants", "total_rework_cases", "rework_rate"}
     assert {k for k, v in nothing.items() if v == 0} == zero and {v for k, v in nothing.items() if k not in zero} == {None}
+
+
+def test_summary_counts_sizes_without_another_pass_over_the_events(log):
+    traces = case_traces(log)
+    inputs = discovery.activity_counts(log), discovery.directly_follows(log), discovery.boundary_activities(log)
+    summary = discovery.discovery_summary(traces, *inputs)
+    row = summary.first()
+    assert (row["total_events"], row["total_cases"], row["total_activities"]) == (22, 6, 4)
+    # several distinct counts at once would send every event once for each
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()
