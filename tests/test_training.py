@@ -50,6 +50,19 @@ def test_every_fit_is_in_the_history(spark, landing):
     assert spark.read.parquet(f"{m.root}/history").select("model").distinct().count() == 2
 
 
+def test_a_report_on_one_model_fits_no_other(spark, landing, monkeypatch):
+    fits = []
+    for name in ("train_delay_model", "train_sla_model"):
+        fit = getattr(training.mx, name)
+        monkeypatch.setattr(training.mx, name, lambda *a, fit=fit, name=name: fits.append(name) or fit(*a))
+    monkeypatch.setattr(training.trained_models, "__defaults__", (2, 0.3, *training.trained_models.__defaults__[2:]))
+    assert training.run_train_delay_model(spark, landing).first()["trees"] == 2
+    assert training.run_regression_metrics(spark, landing).count() == 1 and fits == ["train_delay_model"]
+    both = training.trained_models(spark, landing)
+    assert fits == ["train_delay_model", "train_sla_model"] and both.delay.getNumTrees == 2 and both.sla is not None
+    assert sorted(r["model"] for r in spark.read.parquet(f"{both.root}/history").collect()) == ["delay", "sla"]
+
+
 def test_open_tickets_are_scored(spark, landing, monkeypatch):
     small = training.trained_models(spark, landing, n_trees=2)
     monkeypatch.setattr(training, "trained_models", lambda *a, **k: small)
