@@ -1,6 +1,7 @@
 """Saved models follow their tickets and settings, reload, and score the same."""
 
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +56,9 @@ def test_a_report_on_one_model_fits_no_other(spark, landing, monkeypatch):
     for name in ("train_delay_model", "train_sla_model"):
         fit = getattr(training.mx, name)
         monkeypatch.setattr(training.mx, name, lambda *a, fit=fit, name=name: fits.append(name) or fit(*a))
-    monkeypatch.setattr(training.trained_models, "__defaults__", (2, 0.3, *training.trained_models.__defaults__[2:]))
+    # saved models outlive a session, so a new seed makes sure that there are none yet
+    seed = uuid.uuid4().int % 1_000_000_000
+    monkeypatch.setattr(training.trained_models, "__defaults__", (2, 0.2, seed, *training.trained_models.__defaults__[3:]))
     assert training.run_train_delay_model(spark, landing).first()["trees"] == 2
     assert training.run_regression_metrics(spark, landing).count() == 1 and fits == ["train_delay_model"]
     both = training.trained_models(spark, landing)
